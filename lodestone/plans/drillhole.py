@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.operators import clean, impute, profile
+from lodestone.operators import clean, correlate, impute, profile
 from lodestone.session import output_dir, write_and_read
 from lodestone.sources import drillholes
 from lodestone.sources.csv import read_csv, write_csv
@@ -368,3 +368,27 @@ def approx_describe(spark: SparkSession, root: str) -> DataFrame:
     """Exact count and approximate quartiles of every analyte column."""
     df, cols = _analytes(spark, root)
     return impute.approx_quartiles(df, cols)
+
+
+# --- correlation -------------------------------------------------------------------------------------
+
+def drillhole_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson, Spearman and Kendall correlation of every pair of numeric drill-hole columns.
+
+    The numeric columns are every double column and gold read as a number (``<x`` as 0). Each pair uses
+    the rows where both are present, repeats included.
+    """
+    df = holes(spark, root)
+    numeric = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
+    layout = drillhole_layout(df.schema)
+    cols = [q(c) for c in numeric]
+    names = list(numeric)
+    if layout.gold:
+        t = F.trim(q(layout.gold))
+        gold = (F.when(t.rlike(r"^<\s*([0-9]+\.?[0-9]*|\.[0-9]+)$"), F.lit(0.0))
+                .when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.cast("double")))
+        cols.append(gold.alias(layout.gold))
+        names.append(layout.gold)
+    table = df.select(*cols)
+    points, names = correlate.wide_pair_points(table, names)
+    return correlate.correlations(points, names)
