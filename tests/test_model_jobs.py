@@ -168,3 +168,14 @@ def test_forest_score_and_slice(spark, sf, data):
     assert len(sl) == len(pdf) and set(sl["cluster"]) <= {0, 1, 2}
     pva = m.predicted_vs_actual(spark, sf).toPandas()
     assert (pva["actual_min"] == pva["actual"].min()).all()
+
+
+def test_assign_paths_agree(spark, sf, data, monkeypatch):
+    pdf, features, _ = data
+    df, _, _ = m.model_data(spark, sf)
+    centres = pdf[features].to_numpy(dtype=float)[:: max(1, len(pdf) // 7)][:7].tolist()
+    by_expression = clustering.assign(df, features, centres).select("sample_id", "cluster", "distance").toPandas()
+    monkeypatch.setattr(clustering, "EXPRESSION_TERMS", 0)
+    by_batches = clustering.assign(df, features, centres).select("sample_id", "cluster", "distance").toPandas()
+    assert (by_expression["cluster"].to_numpy() == by_batches["cluster"].to_numpy()).all()
+    assert np.allclose(by_expression["distance"], by_batches["distance"], rtol=1e-9)
