@@ -229,6 +229,13 @@ def cleaning_advice(spark: SparkSession, root: str, missing_tol: float = 0.75) -
     return profile.cleaning_advice(holes(spark, root), LABEL, missing_tol)
 
 
+def recommend_and_clean(spark: SparkSession, root: str, missing_tol: float = 0.75) -> DataFrame:
+    """Apply the cleaning advice to the drill-hole table, write the cleaned table and profile it."""
+    cleaned = profile.apply_cleaning_advice(holes(spark, root), LABEL, missing_tol)
+    out = output_dir(spark, "recommend_and_clean")
+    return profile.data_profile(write_and_read(cleaned, f"{out}/cleaned"), LABEL)
+
+
 def sparse_columns(spark: SparkSession, root: str, proportion: float | None = 0.75,
                    num_missing: int | None = None) -> DataFrame:
     """Columns whose null count reaches ``floor(rows * proportion)`` or ``num_missing``."""
