@@ -6,29 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.operators import readings as ops
-from lodestone.session import output_dir, write_and_read
+from lodestone.session import _hadoop_fs, committed_versions, output_dir, write_and_read
 from lodestone.sources.tables import read_table
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Versions of a table folder that finished writing (those holding a ``_SUCCESS`` marker)."""
-    fs, root = _hadoop_fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def merge_into_current(spark: SparkSession, delivered: DataFrame, table_path: str) -> DataFrame:
     """Merge deliveries into the current-readings table at ``table_path`` and return the new state.
 
