@@ -185,7 +185,8 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
         "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
-def _all_models(spark: SparkSession, root: str):
+def fit_all_models(spark: SparkSession, root: str):
+    """The split frame (written once) and the forest, AdaBoost and boosting gold models fitted on it."""
     split, features, target = split_data(spark, root)
     split = cut_lineage(split)
     train = split.where("is_train")
@@ -196,7 +197,7 @@ def _all_models(spark: SparkSession, root: str):
     return split, fitted, features, target
 
 
-def _ranking(spark: SparkSession, fitted: dict, features: list[str], order: str = "descending") -> DataFrame:
+def ranking_of(spark: SparkSession, fitted: dict, features: list[str], order: str = "descending") -> DataFrame:
     rows = []
     for kind, model in fitted.items():
         imp = supervised.importances(model, features)
@@ -215,8 +216,8 @@ def _ranking(spark: SparkSession, fitted: dict, features: list[str], order: str
 
 def importance_ranking(spark: SparkSession, root: str, order: str = "descending") -> DataFrame:
     """Feature importances and ranks of the forest, AdaBoost and boosting gold models."""
-    _, fitted, features, _ = _all_models(spark, root)
-    return _ranking(spark, fitted, features, order)
+    _, fitted, features, _ = fit_all_models(spark, root)
+    return ranking_of(spark, fitted, features, order)
 
 
 def consensus_from(ranking: DataFrame, top_n: int = 10) -> DataFrame:
@@ -239,7 +240,12 @@ def consensus_features(spark: SparkSession, root: str, top_n: int = 10) -> DataF
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Test errors of the three gold models on one split against predicting the training mean."""
-    split, fitted, features, target = _all_models(spark, root)
+    split, fitted, _, target = fit_all_models(spark, root)
+    return comparison_of(spark, split, fitted, target)
+
+
+def comparison_of(spark: SparkSession, split: DataFrame, fitted: dict, target: str) -> DataFrame:
+    """Test mean absolute error of each fitted model and of predicting the training mean."""
     train = split.where("is_train")
     test = split.where(~F.col("is_train"))
     mean = train.agg(F.avg(q(target))).first()[0]
