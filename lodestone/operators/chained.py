@@ -1,0 +1,173 @@
+"""Multiple imputation by chained equations with random forests and predictive mean matching.
+
+Each of ``datasets`` completed copies of the table starts with every missing cell drawn from the
+observed values of its column. Each iteration then fits, per copy and per incomplete column, an MLlib
+random forest on the rows where that column is observed, predicting it from the other columns of the
+copy as completed so far. Every row gets a prediction, and each missing cell takes the observed value
+of a donor row whose prediction falls in the same prediction quantile bucket (predictive mean
+matching), so a filled value is always a value observed in that column.
+
+All incomplete columns of an iteration are fitted from the previous iteration's table, so the fits of
+one iteration are independent of each other and run as concurrent Spark jobs. The copies are stacked
+in one table keyed by ``imputation_id`` and a row id; donor matching is one distributed pass over the
+long form (copy, column, row) of that table:
+
+* donor prediction quantiles per (copy, column) come from ``percentile_approx`` (a fixed number of
+  boundaries per column, so the table of boundaries is bounded by the schema, not by the rows);
+* every donor gets a dense index within its bucket: a row number within a salted sub-bucket of bounded
+  size, plus the running count of the sub-buckets before it;
+* every missing cell draws an index from a seeded hash and meets its donor in an equi-join on
+  (copy, column, bucket, index). A bucket holding a third of the rows is spread over many sub-buckets
+  and join keys, and no pairs within a bucket are formed.
+
+Each iteration's table is written to the shared checkpoint folder, so lineage stays one iteration long.
+"""
+
+from __future__ import annotations
+
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodestone.session import cut_lineage
+from lodestone.sources.drillholes import q
+
+# Settings of the chained-equation run.
+CHAINED = dict(datasets=5, iterations=5, seed=10)
+# Forest grown for each (copy, column, iteration).
+CHAINED_FOREST = dict(numTrees=10, maxDepth=8, featureSubsetStrategy="onethird", subsamplingRate=1.0)
+# Prediction quantile buckets per column: the donor pool of a missing cell is its bucket.
+MATCH_BUCKETS = 256
+# Largest donor group given one row-number window; bigger buckets are split into salted sub-buckets.
+SUB_BUCKET_ROWS = 100_000
+# Forest fits run at once.
+FIT_THREADS = 8
+
+ID = "imputation_id"
+ROW = "__row"
+MISSING = "__missing"
+
+
+def _missing_flag(k: int):
+    return F.shiftright(F.col(MISSING), k).bitwiseAND(F.lit(1)) == 1
+
+
+def _draw(*parts) -> F.Column:
+    """A seeded, non-negative 64-bit hash of the given columns and literals."""
+    return F.abs(F.xxhash64(*[p if isinstance(p, F.Column) else F.lit(p) for p in parts]))
+
+
+def match_donors(long: DataFrame, seed: int, step: int, buckets: int = MATCH_BUCKETS) -> DataFrame:
+    """Fill each missing cell of ``long`` with the value of a donor whose prediction is near.
+
+    ``long`` holds ``imputation_id, k, __row, pred, value, missing``: one row per cell, ``k`` the column
+    index. Returns ``imputation_id, __row, k, value`` for the missing cells that found a donor (cells of
+    a column with no observed value stay unmatched).
+    """
+    group = [ID, "k"]
+    if buckets <= 1:
+        with_bucket = long.withColumn("b", F.lit(0))
+    else:
+        probs = [(i + 1) / buckets for i in range(buckets - 1)]
+        bounds = (long.where(~F.col("missing")).groupBy(*group)
+                  .agg(F.array_distinct(F.percentile_approx("pred", probs, 10 * buckets)).alias("bounds")))
+        # At most datasets x columns rows of ``buckets`` doubles: a size set by the schema.
+        with_bucket = (long.join(F.broadcast(bounds), group)
+                       .withColumn("b", F.size(F.filter("bounds", lambda x: x < F.col("pred"))))
+                       .drop("bounds"))
+    donors = with_bucket.where(~F.col("missing"))
+    sizes = donors.groupBy(*group, "b").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.withColumn("parts", F.ceil(F.col("n") / F.lit(SUB_BUCKET_ROWS)).cast("long"))
+    donors = (donors.join(sizes.select(*group, "b", "parts"), [*group, "b"])
+              .withColumn("s", F.pmod(F.xxhash64(ROW, F.lit(seed)), F.col("parts")))
+              .withColumn("i", F.row_number().over(Window.partitionBy(*group, "b", "s").orderBy(ROW))))
+    part_sizes = donors.groupBy(*group, "b", "s").agg(F.count(F.lit(1)).alias("m"))
+    offsets = part_sizes.withColumn(
+        "offset", F.sum("m").over(Window.partitionBy(*group, "b").orderBy("s")
+                                  .rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["offset"])
+    donors = (donors.join(offsets.select(*group, "b", "s", "offset"), [*group, "b", "s"])
+              .select(*group, "b", (F.col("offset") + F.col("i")).alias("idx"), F.col("value").alias("donor")))
+
+    # A recipient whose bucket holds no donor moves to the nearest bucket that does.
+    filled_buckets = sizes.groupBy(*group).agg(F.collect_list("b").alias("held"))
+    recipients = (with_bucket.where(F.col("missing")).join(filled_buckets, group)
+                  .withColumn("b", F.array_min(F.transform(
+                      "held", lambda h: F.struct(F.abs(h - F.col("b")).alias("d"), h.alias("h"))))["h"])
+                  .drop("held")
+                  .join(sizes.select(*group, "b", "n"), [*group, "b"])
+                  .withColumn("idx", F.pmod(_draw(ROW, F.col("k"), F.col(ID), seed, step), F.col("n")) + 1))
+    return (recipients.join(donors, [*group, "b", "idx"])
+            .select(ID, ROW, "k", F.col("donor").alias("value")))
+
+
+def _long(table: DataFrame, columns: list[str], pred: dict[int, str] | None) -> DataFrame:
+    cells = [F.struct(F.lit(k).alias("k"),
+                      (F.col(pred[k]) if pred and k in pred else F.lit(0.0)).cast("double").alias("pred"),
+                      q(c).alias("value"), _missing_flag(k).alias("missing"))
+             for k, c in enumerate(columns) if pred is None or k in pred]
+    return table.select(ID, ROW, F.inline(F.array(*cells)))
+
+
+def _apply(table: DataFrame, columns: list[str], fills: DataFrame) -> DataFrame:
+    """``table`` with its missing cells replaced by ``fills`` (``imputation_id, __row, k, value``)."""
+    per_row = fills.groupBy(ID, ROW).agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("f"))
+    joined = table.join(per_row, [ID, ROW], "left")
+    out = [F.when(_missing_flag(k), F.col("f")[F.lit(k)]).otherwise(q(c)).alias(c) for k, c in enumerate(columns)]
+    return joined.select(ID, ROW, "sample_id", MISSING, *out)
+
+
+def impute_chained(df: DataFrame, columns: list[str], datasets: int = CHAINED["datasets"],
+                   iterations: int = CHAINED["iterations"], seed: int = CHAINED["seed"]) -> DataFrame:
+    """``datasets`` completed copies of ``df``: ``imputation_id`` (1..datasets), ``sample_id``, ``columns``.
+
+    Observed cells are kept; a column with no observed value stays null and is no predictor.
+    """
+    if len(columns) > 62:
+        raise ValueError("at most 62 columns: the missing-cell mask is one 64-bit integer")
+    mask = sum((F.when(q(c).isNull(), F.lit(1 << k)).otherwise(F.lit(0)) for k, c in enumerate(columns)),
+               F.lit(0).cast("long"))
+    base = cut_lineage(df.select(F.monotonically_increasing_id().alias(ROW), "sample_id",
+                                 *[q(c) for c in columns]).withColumn(MISSING, mask))
+    counts = base.agg(F.count(F.lit(1)).alias("rows"),
+                      *[F.count(q(c)).alias(str(k)) for k, c in enumerate(columns)]).first()
+    observed = {k for k in range(len(columns)) if counts[str(k)] > 0}
+    incomplete = [k for k in sorted(observed) if counts[str(k)] < counts["rows"]]
+    table = base.select(F.explode(F.sequence(F.lit(1), F.lit(datasets))).alias(ID), ROW, "sample_id", MISSING,
+                        *[q(c) for c in columns])
+    # Start: every missing cell takes a random observed value of its column.
+    table = cut_lineage(_apply(table, columns, match_donors(_long(table, columns, None), seed, 0, buckets=1)))
+    predictors = [columns[k] for k in sorted(observed)]
+    for it in range(1, iterations + 1):
+        table.persist()
+        fits = [(d, k) for d in range(1, datasets + 1) for k in incomplete]
+
+        def fit(job, table=table, it=it):
+            d, k = job
+            target = columns[k]
+            features = [c for c in predictors if c != target]
+            forest = RandomForestRegressor(featuresCol=f"__f{k}", labelCol=target, predictionCol=f"__p{k}",
+                                           seed=seed + 1000 * it + 100 * d + k, **CHAINED_FOREST)
+            train = table.where((F.col(ID) == d) & ~_missing_flag(k))
+            return job, Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=f"__f{k}"), forest]).fit(train)
+
+        with ThreadPoolExecutor(FIT_THREADS) as pool:
+            models = dict(pool.map(fit, fits))
+        scored = []
+        for d in range(1, datasets + 1):
+            part = table.where(F.col(ID) == d)
+            for k in incomplete:
+                part = models[(d, k)].transform(part).drop(f"__f{k}")
+            scored.append(part)
+        preds = scored[0]
+        for part in scored[1:]:
+            preds = preds.unionByName(part)
+        fills = match_donors(_long(preds, columns, {k: f"__p{k}" for k in incomplete}), seed, it)
+        nxt = cut_lineage(_apply(table, columns, fills))
+        table.unpersist()
+        table = nxt
+    return table.select(ID, "sample_id", *[q(c) for c in columns])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.operators import clean, correlate, impute, profile
+from lodestone.operators import chained, clean, correlate, impute, profile
 from lodestone.session import output_dir, write_and_read
 from lodestone.sources import drillholes
 from lodestone.sources.csv import read_csv, write_csv
@@ -399,3 +399,9 @@ def drillhole_correlations(spark: SparkSession, root: str) -> DataFrame:
     table = df.select(*cols)
     points, names = correlate.wide_pair_points(table, names)
     return correlate.correlations(points, names)
+
+
+def impute_chained(spark: SparkSession, root: str) -> DataFrame:
+    """Five completed copies of the analyte table by chained random-forest equations and mean matching."""
+    df, cols = _analytes(spark, root)
+    return chained.impute_chained(df, cols)
