@@ -1,11 +1,13 @@
 """Multiple imputation by chained equations with random forests and predictive mean matching.
 
 Each of ``datasets`` completed copies of the table starts with every missing cell drawn from the
-observed values of its column. Each iteration then fits, per copy and per incomplete column, an MLlib
-random forest on the rows where that column is observed, predicting it from the other columns of the
-copy as completed so far. Every row gets a prediction, and each missing cell takes the observed value
-of a donor row whose prediction falls in the same prediction quantile bucket (predictive mean
-matching), so a filled value is always a value observed in that column.
+observed values of its column. Each iteration then fits, per incomplete column, an MLlib random forest
+on the rows of all copies where that column is observed, predicting it from the other columns as
+completed so far. Every row of every copy gets a prediction, and each missing cell takes the observed
+value of a donor row of the same copy whose prediction falls in the same prediction quantile bucket
+(predictive mean matching), so a filled value is always a value observed in that column. The copies
+differ through their random starting fills and their seeded donor draws; sharing the forests across
+copies divides the number of fits by ``datasets``, and a fit's fixed cost, not its rows, dominates.
 
 All incomplete columns of an iteration are fitted from the previous iteration's table, so the fits of
 one iteration are independent of each other and run as concurrent Spark jobs. The copies are stacked
@@ -28,8 +30,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,18 +40,19 @@ from lodestone.sources.drillholes import q
 
 # Settings of the chained-equation run.
 CHAINED = dict(datasets=5, iterations=5, seed=10)
-# Forest grown for each (copy, column, iteration).
-CHAINED_FOREST = dict(numTrees=10, maxDepth=8, featureSubsetStrategy="onethird", subsamplingRate=1.0)
+# Forest grown for each (column, iteration), shared by all copies.
+CHAINED_FOREST = dict(numTrees=10, maxDepth=6, featureSubsetStrategy="onethird", subsamplingRate=1.0)
 # Prediction quantile buckets per column: the donor pool of a missing cell is its bucket.
 MATCH_BUCKETS = 256
 # Largest donor group given one row-number window; bigger buckets are split into salted sub-buckets.
 SUB_BUCKET_ROWS = 100_000
 # Forest fits run at once.
-FIT_THREADS = 8
+FIT_THREADS = 16
 
 ID = "imputation_id"
 ROW = "__row"
 MISSING = "__missing"
+FEATURES = "__features"
 
 
 def _missing_flag(k: int):
@@ -105,6 +107,11 @@ def match_donors(long: DataFrame, seed: int, step: int, buckets: int = MATCH_BUC
             .select(ID, ROW, "k", F.col("donor").alias("value")))
 
 
+def _vector(columns: list[str], predictors: list[int], target: int | None) -> F.Column:
+    """The predictor columns as one vector; the ``target`` slot is zero."""
+    return array_to_vector(F.array(*[F.lit(0.0) if k == target else q(columns[k]) for k in predictors]))
+
+
 def _long(table: DataFrame, columns: list[str], pred: dict[int, str] | None) -> DataFrame:
     cells = [F.struct(F.lit(k).alias("k"),
                       (F.col(pred[k]) if pred and k in pred else F.lit(0.0)).cast("double").alias("pred"),
@@ -141,33 +148,29 @@ def impute_chained(df: DataFrame, columns: list[str], datasets: int = CHAINED["d
                         *[q(c) for c in columns])
     # Start: every missing cell takes a random observed value of its column.
     table = cut_lineage(_apply(table, columns, match_donors(_long(table, columns, None), seed, 0, buckets=1)))
-    predictors = [columns[k] for k in sorted(observed)]
+    predictors = sorted(observed)
     for it in range(1, iterations + 1):
-        table.persist()
-        fits = [(d, k) for d in range(1, datasets + 1) for k in incomplete]
-
-        def fit(job, table=table, it=it):
-            d, k = job
-            target = columns[k]
-            features = [c for c in predictors if c != target]
-            forest = RandomForestRegressor(featuresCol=f"__f{k}", labelCol=target, predictionCol=f"__p{k}",
-                                           seed=seed + 1000 * it + 100 * d + k, **CHAINED_FOREST)
-            train = table.where((F.col(ID) == d) & ~_missing_flag(k))
-            return job, Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=f"__f{k}"), forest]).fit(train)
+        # One feature vector per row over every observed column. Model k is trained on this vector
+        # with slot k held at zero; a constant feature offers a tree no split, so model k never reads
+        # slot k and every model of a copy can score the same vector.
+        table = table.withColumn(FEATURES, _vector(columns, predictors, None)).persist()
+
+        def fit(k, table=table, it=it):
+            forest = RandomForestRegressor(featuresCol=FEATURES, labelCol="label", predictionCol="pred",
+                                           seed=seed + 1000 * it + k, **CHAINED_FOREST)
+            train = (table.where(~_missing_flag(k))
+                     .select(_vector(columns, predictors, k).alias(FEATURES), q(columns[k]).alias("label")))
+            return k, forest.fit(train)
 
         with ThreadPoolExecutor(FIT_THREADS) as pool:
-            models = dict(pool.map(fit, fits))
-        scored = []
-        for d in range(1, datasets + 1):
-            part = table.where(F.col(ID) == d)
-            for k in incomplete:
-                part = models[(d, k)].transform(part).drop(f"__f{k}")
-            scored.append(part)
-        preds = scored[0]
-        for part in scored[1:]:
-            preds = preds.unionByName(part)
-        fills = match_donors(_long(preds, columns, {k: f"__p{k}" for k in incomplete}), seed, it)
-        nxt = cut_lineage(_apply(table, columns, fills))
+            models = dict(pool.map(fit, incomplete))
+        preds = table.select(ID, ROW, MISSING, FEATURES, *[q(c) for c in columns])
+        for k in incomplete:
+            preds = models[k].setPredictionCol(f"__p{k}").transform(preds)
+        preds = preds.drop(FEATURES)
+        # Donor matching reads the predictions several times; score each forest once.
+        long = cut_lineage(_long(preds, columns, {k: f"__p{k}" for k in incomplete}))
+        nxt = cut_lineage(_apply(table.drop(FEATURES), columns, match_donors(long, seed, it)))
         table.unpersist()
         table = nxt
     return table.select(ID, "sample_id", *[q(c) for c in columns])

@@ -1,0 +1,79 @@
+from pyspark.sql import functions as F
+
+from lodestone.operators import chained
+from lodestone.plans.drillhole import _analytes
+
+
+def test_chained_laws_on_odd_rows(spark, odd):
+    df, cols = _analytes(spark, odd)
+    # A unique key per input row, so that each copy can be lined up with the input even where
+    # sample ids repeat.
+    df = df.withColumn("sample_id", F.monotonically_increasing_id().cast("string")).cache()
+    src = df.toPandas().set_index("sample_id").sort_index()
+    out = chained.impute_chained(df, cols, datasets=2, iterations=1).toPandas()
+    assert sorted(out["imputation_id"].unique()) == [1, 2]
+    assert len(out) == 2 * len(src)
+    copies = {}
+    for d, part in out.groupby("imputation_id"):
+        part = part.set_index("sample_id").sort_index()
+        assert list(part.index) == list(src.index)
+        for c in cols:
+            observed = src[c].notna()
+            assert (part.loc[observed, c] == src.loc[observed, c]).all(), c
+            if observed.any():
+                assert part[c].notna().all(), c
+                assert part.loc[~observed, c].isin(set(src.loc[observed, c])).all(), c
+            else:
+                assert part[c].isna().all(), c
+        copies[d] = part
+    for c in cols:
+        observed = src[c].notna()
+        assert (copies[1].loc[observed, c] == copies[2].loc[observed, c]).all()
+    df.unpersist()
+
+
+def test_match_donors_splits_a_hot_bucket(spark, monkeypatch):
+    # Many donors in one bucket: with tiny sub-buckets the dense donor index spans several of
+    # them, and every recipient must still meet exactly one donor of its own copy and column.
+    monkeypatch.setattr(chained, "SUB_BUCKET_ROWS", 7)
+    rows = []
+    for copy in (1, 2):
+        for k in (0, 1):
+            for r in range(200):
+                missing = r % 5 == 0
+                value = None if missing else float(1000 * copy + 100 * k + r)
+                rows.append((copy, k, r, 1.0, value, missing))
+    long = spark.createDataFrame(rows, "imputation_id int, k int, __row long, pred double, value double, missing boolean")
+    got = chained.match_donors(long, seed=10, step=1, buckets=1).collect()
+    recipients = {(c, k, r) for c, k, r, _, _, m in rows if m}
+    assert {(g.imputation_id, g.k, g["__row"]) for g in got} == recipients
+    assert len(got) == len(recipients)
+    for g in got:
+        donors = {v for c, k, _, _, v, m in rows if c == g.imputation_id and k == g.k and not m}
+        assert g.value in donors
+
+
+def test_match_donors_keeps_same_bucket(spark):
+    # Two separated prediction groups with a unique value per donor, so each fill names its donor.
+    # A fill must come from a donor in the recipient's own prediction quantile bucket.
+    buckets = 4
+    rows = []
+    for r in range(400):
+        pred = 100.0 + r * 1e-3 if r % 2 == 0 else r * 1e-3
+        missing = r % 10 < 2
+        rows.append((1, 0, r, pred, None if missing else float(r), missing))
+    long = spark.createDataFrame(rows, "imputation_id int, k int, __row long, pred double, value double, missing boolean")
+    probs = [(i + 1) / buckets for i in range(buckets - 1)]
+    bounds = (long.where(~F.col("missing"))
+              .agg(F.array_distinct(F.percentile_approx("pred", probs, 10 * buckets))).first()[0])
+
+    def bucket(pred):
+        return sum(1 for b in bounds if b < pred)
+
+    pred_of = {r: p for _, _, r, p, _, _ in rows}
+    got = {g["__row"]: g.value for g in chained.match_donors(long, seed=10, step=1, buckets=buckets).collect()}
+    assert set(got) == {r for r in range(400) if r % 10 < 2}
+    for r, v in got.items():
+        donor = int(v)
+        assert donor % 10 >= 2
+        assert bucket(pred_of[donor]) == bucket(pred_of[r])
