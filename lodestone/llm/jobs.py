@@ -3,10 +3,11 @@ returns a DataFrame with one digest row per document, page or search hit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import line_dedup, simhash, toxicity
+from lodestone.llm import line_dedup, mixing, sharding, simhash, toxicity
+from lodestone.session import cut_lineage
 from lodestone.sources.tables import read_table
 
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
@@ -31,3 +32,29 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shuffle all documents into 40 shards with row counts at most one apart."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.shard_rows(docs, ["doc_id", "size", "text_crc32"], shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def word_count(text: str = "text") -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of all documents that bring the sources to weights 3, 1, 2 in turn, at one and a half times the words."""
+    docs = cut_lineage(read_table(spark, root, "documents").select("doc_id", "source", word_count().alias("size")))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = cut_lineage(mixing.capped_targets(sizes, weights=[3, 1, 2], share=1.5, most=2.0))
+    mixed = mixing.mix(docs, targets, order=["doc_id"], most=2.0)
+    taken = targets.withColumnRenamed("source", "of")
+    return mixed.join(F.broadcast(taken), F.expr("source <=> of")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
