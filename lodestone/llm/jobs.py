@@ -3,10 +3,12 @@ returns a DataFrame with one digest row per document, page or search hit."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import line_dedup, mixing, sharding, simhash, toxicity
+from lodestone.llm import bpe, line_dedup, mixing, sharding, simhash, toxicity
 from lodestone.session import cut_lineage
 from lodestone.sources.tables import read_table
 
@@ -58,3 +60,16 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     taken = targets.withColumnRenamed("source", "of")
     return mixed.join(F.broadcast(taken), F.expr("source <=> of")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def tokenize_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text decoded from them.
+
+    ``vocabulary`` is the path of a byte-level BPE file; by default that of the folder in TOKENIZER_DIR.
+    """
+    known = bpe.Vocabulary.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), known)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), known), 256).alias("decoded_sha256"))
