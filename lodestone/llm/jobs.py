@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import bpe, line_dedup, mixing, sharding, simhash, toxicity
+from lodestone.llm import bpe, line_dedup, mixing, permutation_index, sharding, simhash, toxicity, va_file
 from lodestone.session import cut_lineage
 from lodestone.sources.tables import read_table
 
@@ -73,3 +73,13 @@ def tokenize_documents(spark: SparkSession, root: str, vocabulary: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), known), 256).alias("decoded_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th one, by inner product."""
+    return permutation_index.nearest_neighbours(read_table(spark, root, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest integer inner products, exactly, for every 100th vector."""
+    return va_file.top_inner_products(read_table(spark, root, "embeddings"), "vec_id % 100 = 0", k=10, scale=1024)
