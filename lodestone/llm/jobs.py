@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import bpe, line_dedup, mixing, permutation_index, sharding, simhash, toxicity, va_file
+from lodestone.llm import (bpe, line_dedup, mixing, page_text, permutation_index, sharding, simhash, toxicity,
+                           va_file)
 from lodestone.session import cut_lineage
 from lodestone.sources.tables import read_table
 
@@ -83,3 +84,9 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
     """The 10 highest integer inner products, exactly, for every 100th vector."""
     return va_file.top_inner_products(read_table(spark, root, "embeddings"), "vec_id % 100 = 0", k=10, scale=1024)
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", page_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -104,15 +104,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """Group documents whose fingerprints link, directly or through others, at ``max_distance`` bits or fewer.
 
     ``docs`` holds ``doc_id`` and ``text``; other columns are ignored. Returns a row per document: ``doc_id``,
-    ``fingerprint`` (long) and ``component_id``, the smallest ``doc_id`` of its group. Copies of a text share a
-    fingerprint and are folded into one before any comparison. Texts without words have fingerprint zero. A
-    group without any id has a null ``component_id``.
+    ``version`` (hash of the text, which tells rows that share an id apart), ``fingerprint`` (long), ``group``
+    (the smallest fingerprint of the group) and ``component_id``, the smallest ``doc_id`` of the group. Copies of
+    a text share a fingerprint and are folded into one before any comparison. Texts without words have
+    fingerprint zero. A group without any id has a null ``component_id``.
     """
-    prints = cut_lineage(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("version"),
+                                     simhash(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     rooted = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(first, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("group")))
+    first = rooted.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.join(first, "group").select("fingerprint", "group", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "version", "fingerprint", "group", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one document of every group of near-duplicates: that with the smallest id, null last."""
+    ids = [F.col("doc_id").isNull().alias("none"), F.col("doc_id"), F.col("version")]
+    kept = (near_duplicates(docs, shingle_words, max_distance).groupBy("group").agg(F.min(F.struct(*ids)).alias("first"))
+            .select(F.col("first.doc_id").alias("id"), F.col("first.version").alias("version")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    found = rows.alias("r").join(kept.alias("k"), F.expr("r.id <=> k.id AND r.version = k.version"), "left_semi")
+    return found.groupBy("id", "version").agg(F.first("row").alias("row")).select("row.*")
