@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import (bpe, line_dedup, mixing, page_text, permutation_index, sharding, simhash, toxicity,
-                           va_file)
+from lodestone.llm import (bpe, line_dedup, mixing, page_text, passages, permutation_index, sharding, simhash,
+                           toxicity, va_file)
 from lodestone.session import cut_lineage
 from lodestone.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", page_text.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, also with some words changed."""
+    return passages.shared_passages(read_table(spark, root, "documents"), least_words=50, similarity=0.8)
