@@ -20,7 +20,7 @@ def choose_pivots(vectors: DataFrame, pivots: int) -> np.ndarray:
     """Up to ``pivots`` different vectors, those with the smallest hash of their content."""
     rows = vectors.select("vector", F.xxhash64("vector").alias("h")).orderBy("h").limit(8 * pivots).collect()
     found = list(dict.fromkeys(tuple(r["vector"]) for r in rows))[:pivots]
-    return np.array(found, float).reshape(len(found), -1)
+    return np.array(found, float) if found else np.zeros((0, 1))
 
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:

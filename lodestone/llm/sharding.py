@@ -32,8 +32,8 @@ def permute(df: DataFrame, number: str, total: int, seed: int = 0, name: str = "
     """Add ``name``: a permutation of the row numbers ``number``, which are 0 .. ``total`` - 1.
 
     The network works on a domain slightly larger than ``total``; a value that falls outside walks on along its
-    cycle until it is inside. The few values outside, fewer than the square root of ``total``, are walked first
-    to learn how many steps the longest walk takes.
+    cycle until it is inside, as it must, since the cycle began inside. Row numbers alone are walked first, to
+    learn how many steps the longest walk takes.
     """
     right = max(1, math.isqrt(max(total - 1, 0)) + 1)
     left = -(-total // right)
@@ -41,7 +41,7 @@ def permute(df: DataFrame, number: str, total: int, seed: int = 0, name: str = "
     def step(value: Column) -> Column:
         return _feistel(value, left, right, seed)
 
-    outside = df.sparkSession.range(total, left * right).toDF("value")
+    outside = df.sparkSession.range(total).select(step(F.col("id")).alias("value")).where(F.col("value") >= total)
     walks = 0
     while outside.limit(1).count():
         walks += 1
