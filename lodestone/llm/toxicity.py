@@ -132,9 +132,9 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, max_texts: int = 12000, max
               .agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
     rows = (docs.select("doc_id", F.substring("text", 1, max_chars).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id").agg(F.max("text").alias("text"), F.first("toxic").alias("toxic")).toArrow())
-    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    rows = rows.take(pa.array(order))
+            .groupBy(F.xxhash64("doc_id").alias("place"), "doc_id")
+            .agg(F.max("text").alias("text"), F.first("toxic").alias("toxic")).toArrow())
+    rows = rows.sort_by([("place", "ascending"), ("doc_id", "ascending")])  # no pattern of the ids shows in the halves
     return fit([t.encode() if t else b"" for t in rows["text"].to_pylist()], rows["toxic"].to_pylist())
 
 
