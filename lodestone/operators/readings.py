@@ -129,8 +129,12 @@ def attach_register(register: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def pivot_wide(current: DataFrame, value: str = "value_ppm") -> DataFrame:
-    """One row per sample, one column per ``{element}_{method}``; the column list is read first (bounded)."""
+def pivot_wide(current: DataFrame) -> DataFrame:
+    """One row per sample, one column per ``{element}_{method}``; the column list is read first (bounded).
+
+    Concentrations are in ppm, weights in the unit they came in.
+    """
+    value = F.coalesce("value_ppm", F.when(F.col("unit").isin("kg", "g"), F.col("value")))
     named = current.withColumn("__name", F.concat_ws("_", "element", "method"))
     names = sorted(r[0] for r in named.select("__name").distinct().collect())
     return named.groupBy("sample_id").pivot("__name", names).agg(F.first(value))

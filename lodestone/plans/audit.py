@@ -21,7 +21,7 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """
     parsed = cleaning_logs.parse_lines(read_table(spark, root, "cleaning_log"))
     out = output_dir(spark, "cleaning_audit")
-    rejected = write_and_read(cleaning_logs.rejected_lines(parsed).coalesce(1), f"{out}/rejected")
+    rejected = write_and_read(cleaning_logs.rejected_lines(parsed), f"{out}/rejected")
     total = rejected.agg({"rejected_lines": "sum"}).first()[0] or 0
     log.info("cleaning_audit: %d log lines rejected", total)
     return write_and_read(cleaning_logs.audit_events(parsed), f"{out}/events")

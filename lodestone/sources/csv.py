@@ -16,7 +16,8 @@ NEVER = "\u0000"
 def write_csv(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write ``df`` as CSV files with a header row, columns in ``df`` order."""
     (df.write.mode("errorifexists").option("header", True).option("compression", compression)
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
