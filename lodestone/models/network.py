@@ -68,32 +68,34 @@ def unflatten(flat: np.ndarray, n_in: int) -> list[np.ndarray]:
 
 
 def _local_epoch(flat: np.ndarray, n_in: int, seed: int):
-    """mapInPandas function: one epoch of Adam over this partition's rows from the shared weights."""
+    """mapInPandas function: one epoch of Adam over this partition's rows from the shared weights.
+
+    Rows are shuffled within each Arrow batch as it arrives, so only one batch is held at a time.
+    """
     def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        x = np.stack(pdf["x"].to_numpy()).astype(float)
-        y = pdf["y"].to_numpy(dtype=float)
         params = unflatten(flat.copy(), n_in)
         m = [np.zeros_like(p) for p in params]
         v = [np.zeros_like(p) for p in params]
-        order = np.random.default_rng(seed + len(y)).permutation(len(y))
-        t = 0
-        for start in range(0, len(y), BATCH):
-            idx = order[start:start + BATCH]
-            grads = gradients(params, x[idx], y[idx])
-            t += 1
-            for i, g in enumerate(grads):
-                m[i] = 0.9 * m[i] + 0.1 * g
-                v[i] = 0.999 * v[i] + 0.001 * g * g
-                mh = m[i] / (1 - 0.9 ** t)
-                vh = v[i] / (1 - 0.999 ** t)
-                params[i] = params[i] - LEARNING_RATE * mh / (np.sqrt(vh) + 1e-7)
-        yield pd.DataFrame({"n": [len(y)], "w": [flatten(params).tolist()]})
+        rng = np.random.default_rng(seed)
+        rows = t = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["x"].to_numpy()).astype(float)
+            y = pdf["y"].to_numpy(dtype=float)
+            rows += len(y)
+            order = rng.permutation(len(y))
+            for start in range(0, len(y), BATCH):
+                idx = order[start:start + BATCH]
+                t += 1
+                for i, g in enumerate(gradients(params, x[idx], y[idx])):
+                    m[i] = 0.9 * m[i] + 0.1 * g
+                    v[i] = 0.999 * v[i] + 0.001 * g * g
+                    mh = m[i] / (1 - 0.9 ** t)
+                    vh = v[i] / (1 - 0.999 ** t)
+                    params[i] = params[i] - LEARNING_RATE * mh / (np.sqrt(vh) + 1e-7)
+        if rows:
+            yield pd.DataFrame({"n": [rows], "w": [flatten(params).tolist()]})
     return run
 
 

@@ -1,6 +1,6 @@
 """Filling missing analyte cells: constants, zero, median, mean, crustal abundance, approximate median.
 
-Column statistics come from one aggregate whose single row (one value per column) is the only thing
+Column statistics (one value per column) are the only thing
 brought to the driver; the fill is then a projection with literals, so observed cells are never touched.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.functions.units import factor
+from lodestone.operators.quantiles import exact_quantiles
 from lodestone.sources.drillholes import element_unit, q
 
 
@@ -41,12 +42,13 @@ def impute_zero(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def column_statistic(df: DataFrame, columns: list[str], how: str) -> dict[str, float | None]:
-    """One statistic per column from a single aggregate: 'median' (exact), 'mean' or 'approx_median'."""
+    """One statistic per column: 'median' (exact), 'mean' or 'approx_median'; None for a column without values."""
     if not columns:
         return {}
     if how == "median":
-        aggs = [F.median(q(c)).alias(f"s{i}") for i, c in enumerate(columns)]
-    elif how == "mean":
+        found = {r.column_name: r.quantiles[0] for r in exact_quantiles(df, columns, [0.5]).collect()}
+        return {c: found.get(c) for c in columns}
+    if how == "mean":
         aggs = [F.avg(q(c)).alias(f"s{i}") for i, c in enumerate(columns)]
     elif how == "approx_median":
         aggs = [F.percentile_approx(q(c), 0.5, 1000).alias(f"s{i}") for i, c in enumerate(columns)]

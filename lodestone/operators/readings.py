@@ -39,48 +39,29 @@ def convert_readings(readings: DataFrame, target: str = "ppm") -> DataFrame:
     )
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Current reading per (sample_id, trimmed element, method) with its version list.
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Readings with trimmed elements and without repeated deliveries: the rows a current table keeps."""
+    return readings.withColumn("element", F.trim("element")).select(
+        *KEY, "reading_id", "hole_id", "unit", "raw", "analysed_at", "received_at").distinct()
 
-    The current row has the greatest ``analysed_at``, ties to the greatest ``reading_id``. ``versions``
-    holds the distinct reading ids of the key, so a later merge never counts a repeated delivery twice.
+
+def current_readings(readings: DataFrame) -> DataFrame:
+    """Current reading per (sample_id, trimmed element, method), resolved to a value and ppm.
+
+    The current row has the greatest ``analysed_at``, ties to the greatest ``reading_id``; ``n_versions`` counts
+    the distinct reading ids of the key, so repeated deliveries change nothing.
     """
-    keyed = readings.withColumn("element", F.trim("element"))
     row = F.struct("reading_id", "hole_id", "unit", "raw", "analysed_at", "received_at")
-    return keyed.groupBy(*KEY).agg(
+    latest = readings.withColumn("element", F.trim("element")).groupBy(*KEY).agg(
         F.max_by(row, F.struct("analysed_at", "reading_id")).alias("latest"),
-        F.array_sort(F.collect_set("reading_id")).alias("versions"),
-    )
-
-
-def merge_latest(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
-    """Merge a delivery into the current table; rerunning with any mix of old and new rows is idempotent."""
-    incoming = latest_readings(delivered)
-    if current is None:
-        return incoming
-    a, b = current.alias("a"), incoming.alias("b")
-    joined = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in KEY], "full")
-    order_a = F.struct(F.col("a.latest.analysed_at"), F.col("a.latest.reading_id"))
-    order_b = F.struct(F.col("b.latest.analysed_at"), F.col("b.latest.reading_id"))
-    pick_b = F.col("a.latest").isNull() | (F.col("b.latest").isNotNull() & (order_b > order_a))
-    return joined.select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in KEY],
-        F.when(pick_b, F.col("b.latest")).otherwise(F.col("a.latest")).alias("latest"),
-        F.array_sort(F.array_union(F.coalesce(F.col("a.versions"), F.array().cast("array<bigint>")),
-                                   F.coalesce(F.col("b.versions"), F.array().cast("array<bigint>")))).alias("versions"),
-    )
-
-
-def current_view(state: DataFrame) -> DataFrame:
-    """The current table's published columns, with the reading resolved to a value and ppm."""
+        F.count_distinct("reading_id").alias("n_versions"))
     parsed = classify_reading(F.col("latest.raw"))
     value = parsed["value"]
-    return state.select(
+    return latest.select(
         *KEY, "latest.reading_id", "latest.hole_id", "latest.unit", "latest.raw",
         parsed["qualifier"].alias("qualifier"), value.alias("value"),
         convert_column(value, F.col("latest.unit"), "ppm").alias("value_ppm"),
-        "latest.analysed_at", "latest.received_at",
-        F.size("versions").cast("long").alias("n_versions"),
+        "latest.analysed_at", "latest.received_at", "n_versions",
     )
 
 

@@ -236,10 +236,14 @@ def recommend_and_clean(spark: SparkSession, root: str, missing_tol: float = 0.7
     return profile.data_profile(write_and_read(cleaned, f"{out}/cleaned"), LABEL)
 
 
-def sparse_columns(spark: SparkSession, root: str, proportion: float | None = 0.75,
-                   num_missing: int | None = None) -> DataFrame:
-    """Columns whose null count reaches ``floor(rows * proportion)`` or ``num_missing``."""
-    return profile.sparse_columns(holes(spark, root), LABEL, proportion, num_missing)
+def sparse_columns(spark: SparkSession, root: str, proportion: float | None = None,
+                   num_missing: int | None = None, drop: bool = False) -> DataFrame:
+    """Columns whose null count reaches ``floor(rows * proportion)``, by default 0.75, or ``num_missing``.
+
+    With ``drop``, the drill-hole table without those columns.
+    """
+    find = profile.drop_sparse_columns if drop else profile.sparse_columns
+    return find(holes(spark, root), LABEL, proportion, num_missing)
 
 
 SPARSE_COLUMNS_SQL = """
@@ -250,10 +254,14 @@ SELECT column_name, null_count, threshold FROM u, t WHERE null_count >= threshol
 """
 
 
-def sparse_rows(spark: SparkSession, root: str, proportion: float | None = 0.75,
-                num_missing: int | None = None) -> DataFrame:
-    """Rows whose count of null data cells reaches ``floor(59 * proportion)`` or ``num_missing``."""
-    return profile.sparse_rows(holes(spark, root), LABEL, proportion, num_missing)
+def sparse_rows(spark: SparkSession, root: str, proportion: float | None = None,
+                num_missing: int | None = None, drop: bool = False) -> DataFrame:
+    """Rows whose count of null data cells reaches ``floor(59 * proportion)``, by default 0.75, or ``num_missing``.
+
+    With ``drop``, the drill-hole table without those rows.
+    """
+    find = profile.drop_sparse_rows if drop else profile.sparse_rows
+    return find(holes(spark, root), LABEL, proportion, num_missing)
 
 
 SPARSE_ROWS_SQL = """
@@ -273,9 +281,13 @@ DROP_NULL_ROWS_SQL = """
 SELECT * FROM hole_assays WHERE NOT (COLUMNS(* EXCLUDE (sample_id)) IS NULL)
 """
 
-def drop_null_columns(spark: SparkSession, root: str, how: str = "any") -> DataFrame:
-    """Which data columns are dropped because any (or all) of their cells are missing."""
-    return profile.drop_null_columns(holes(spark, root), LABEL, how)
+def drop_null_columns(spark: SparkSession, root: str, how: str = "any", drop: bool = False) -> DataFrame:
+    """Which data columns are dropped because any (or all) of their cells are missing.
+
+    With ``drop``, the drill-hole table without those columns.
+    """
+    find = profile.without_null_columns if drop else profile.drop_null_columns
+    return find(holes(spark, root), LABEL, how)
 
 
 DROP_NULL_COLUMNS_SQL = """

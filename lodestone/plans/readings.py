@@ -6,33 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.operators import readings as ops
-from lodestone.session import _hadoop_fs, committed_versions, output_dir, write_and_read
+from lodestone.session import output_dir, path_exists, write_and_read
 from lodestone.sources.tables import read_table
 
 
-def merge_into_current(spark: SparkSession, delivered: DataFrame, table_path: str) -> DataFrame:
-    """Merge deliveries into the current-readings table at ``table_path`` and return the new state.
+def merge_into_current(spark: SparkSession, delivered: DataFrame, table_path: str) -> None:
+    """Add the readings of a delivery that the table at ``table_path`` does not hold yet.
 
-    Each run writes a new version folder and commits it by Spark's ``_SUCCESS`` marker; a run stopped
-    midway leaves an uncommitted folder that the next run ignores and writes past. Repeated deliveries and
-    reruns change nothing, because the state keeps each key's version ids.
+    The table keeps one row per distinct reading and only grows by new ones, so repeated deliveries and reruns
+    after a failure add nothing.
     """
-    versions = committed_versions(spark, table_path)
-    current = spark.read.parquet(f"{table_path}/version={versions[-1]}") if versions else None
-    fs, root = _hadoop_fs(spark, table_path)
-    taken = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(root)
-             if s.getPath().getName().startswith("version=")] if fs.exists(root) else []
-    new_version = max(taken + [0]) + 1
-    merged = ops.merge_latest(current, delivered)
-    return write_and_read(merged, f"{table_path}/version={new_version}")
+    new = ops.distinct_readings(delivered)
+    if path_exists(spark, table_path):
+        new = new.subtract(spark.read.schema(new.schema).parquet(table_path))
+    new.write.mode("append").parquet(table_path)
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The published columns of the newest committed version."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {table_path}")
-    return ops.current_view(spark.read.parquet(f"{table_path}/version={versions[-1]}"))
+    """The latest reading of every sample, element and method in the table at ``table_path``."""
+    return ops.current_readings(spark.read.parquet(table_path))
 
 
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -140,5 +132,4 @@ FROM sample_register r FULL OUTER JOIN s ON r.sample_id = s.sample_id
 
 def pivot_readings_wide(spark: SparkSession, root: str) -> DataFrame:
     """Current readings in ppm as one row per sample and one column per element and method."""
-    state = ops.latest_readings(read_table(spark, root, "assay_readings"))
-    return ops.pivot_wide(ops.current_view(state))
+    return ops.pivot_wide(ops.current_readings(read_table(spark, root, "assay_readings")))

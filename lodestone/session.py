@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.lodestone.output.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "lodestone", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "lodestone", shuffle_partitions: int = 200,
                   extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution, UTC time and Arrow transfer, the settings every job assumes."""
     builder = (
@@ -78,20 +78,7 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Versions of a table folder that finished writing (those holding a ``_SUCCESS`` marker)."""
-    fs, root = _hadoop_fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.session import path_exists
 from lodestone.sources import certificates
 
 READING_COLUMNS = ["source_file", "line_no", "position", "sample_id", "column_name", "unit", "qualifier", "value"]
@@ -36,9 +37,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def _seen_prints(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame | None:
     path = f"{table_path}/files"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch") < batch_id).select("h1", "h2", "n")
 

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lodestone.operators.quantiles import exact_quantiles
 from lodestone.plans import drillhole as d
 from tests.conftest import close_rows, duck, duck_rows, rows_of
 
@@ -56,7 +58,6 @@ def test_dedupe_keep_last_and_none(spark, odd):
 
 
 def test_describe_columns_matches_numpy(spark, sf):
-    import numpy as np
     out = {r.column_name: r for r in d.describe_columns(spark, sf).collect()}
     con = duck(sf)
     vals = np.array([r[0] for r in con.execute("SELECT Cu_ppm FROM hole_assays WHERE Cu_ppm IS NOT NULL").fetchall()])
@@ -120,3 +121,23 @@ def test_multi_element_columns(spark, sf):
     out = d.ingest_multi_element(spark, sf)
     assert out.columns[6] == "Au_ppm" and "Fe_ppm" in out.columns and "Hg_ppb" in out.columns
     assert out.where(F.col("Fe_ppm").isNull()).count() == 0
+
+
+def test_drop_steps_leave_out_what_was_found(spark, odd):
+    table = d.holes(spark, odd)
+    sparse = {r.column_name for r in d.sparse_columns(spark, odd, proportion=0.1).collect()}
+    assert sparse and d.sparse_columns(spark, odd, proportion=0.1, drop=True).columns == [
+        c for c in table.columns if c not in sparse]
+    nulls = {r.column_name for r in d.drop_null_columns(spark, odd).where("dropped").collect()}
+    assert nulls and d.drop_null_columns(spark, odd, drop=True).columns == [c for c in table.columns if c not in nulls]
+    found = d.sparse_rows(spark, odd, num_missing=5).count()
+    assert found and d.sparse_rows(spark, odd, num_missing=5, drop=True).count() == table.count() - found
+
+
+def test_exact_quantiles_match_numpy(spark):
+    values = [3.0, 1.0, 1.0, None, 2.5, 1.0, 9.0, -4.0]
+    df = spark.createDataFrame([(v, None, float(i)) for i, v in enumerate(values)], "a double, b double, c double")
+    got = {r.column_name: r.quantiles for r in exact_quantiles(df, ["a", "b", "c"], [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
+    assert set(got) == {"a", "c"}
+    assert got["a"] == pytest.approx(np.quantile([v for v in values if v is not None], [0, 0.25, 0.5, 0.9, 1]))
+    assert got["c"] == pytest.approx(np.quantile(range(8), [0, 0.25, 0.5, 0.9, 1]))

@@ -32,16 +32,17 @@ def test_merge_is_idempotent_and_order_free(spark, odd, tmp_path):
     r.merge_into_current(spark, readings, table)
     r.merge_into_current(spark, early, table)
     stepwise = rows_of(r.current_table(spark, table))
-    once = rows_of(ops.current_view(ops.latest_readings(readings)))
+    once = rows_of(ops.current_readings(readings))
     assert stepwise == once
 
 
-def test_uncommitted_version_is_ignored(spark, sf, tmp_path):
-    table = tmp_path / "current"
-    (table / "version=5").mkdir(parents=True)
-    readings = spark.read.parquet(f"{sf}/assay_readings.parquet")
-    r.merge_into_current(spark, readings, str(table))
-    assert r.committed_versions(spark, str(table)) == [6]
+def test_repeated_delivery_adds_no_rows(spark, odd, tmp_path):
+    table = str(tmp_path / "current")
+    readings = spark.read.parquet(f"{odd}/assay_readings.parquet")
+    r.merge_into_current(spark, readings, table)
+    stored = spark.read.parquet(table).count()
+    r.merge_into_current(spark, readings, table)
+    assert spark.read.parquet(table).count() == stored > 0
 
 
 def test_unit_conversion_round_trip(spark, sf):
