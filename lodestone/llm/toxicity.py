@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made from labelled text. Both hold the same part trained on ordinary text;
-the toxic one also holds the words that mark toxic documents. Each window of words of a text is compressed
-with both. A window that comes out shorter with the toxic dictionary holds toxic wording, and the bytes saved
-over all windows give the score through a logistic curve fitted on labelled text.
+the toxic one also holds the beginnings of words that mark toxic documents, as inflected and compound words share
+no more than that. Each window of words of a text is compressed with both. How many bytes the toxic dictionary
+saves on a window tells how much likelier the window comes from a toxic text; this evidence, summed over all
+windows, gives the score through a logistic curve fitted on labelled text.
 """
 
 from __future__ import annotations
@@ -20,25 +21,31 @@ from pyspark.sql import functions as F
 
 from lodestone.llm.batches import encoded, text_slices
 
-LEVEL = 16
-WINDOW_WORDS = 32
+WINDOW_WORDS = 16
 DICTIONARY_BYTES = 16384
 SAMPLE_CHUNK = 400
+#: Bytes of a word's beginning, with the blank before it, and the share of texts with it that a longer one must keep.
+STEM_BYTES = range(4, 15)
+STEM_KEPT = 0.8
+MOST_SAVED = 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two raw-content dictionaries and the curve ``1 / (1 + exp(-(offset + slope * log(1 + saved))))``."""
+    """Two raw-content dictionaries, the evidence of a window by the bytes saved on it, and the logistic curve."""
 
     ordinary: bytes
     toxic: bytes
+    weights: tuple[float, ...]
     offset: float
     slope: float
 
 
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
-    params = zstd.ZstdCompressionParameters.from_level(
-        LEVEL, format=zstd.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0)
+    """This strategy stores what it does not match as it is, so that every matched byte counts in full."""
+    params = zstd.ZstdCompressionParameters(
+        strategy=zstd.STRATEGY_FAST, target_length=1, min_match=6, window_log=17, hash_log=17, chain_log=6, search_log=1,
+        format=zstd.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0)
     if not content:
         return zstd.ZstdCompressor(compression_params=params)
     dictionary = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
@@ -55,39 +62,71 @@ def _windows(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends - starts + 1
 
 
-def saved_bytes(texts: list[bytes], ordinary: zstd.ZstdCompressor, toxic: zstd.ZstdCompressor) -> np.ndarray:
-    """For each text, the bytes that the toxic dictionary saves over the windows where it is the shorter one."""
-    texts = [b" " + t.lower() + b" " for t in texts]
-    starts, lengths = zip(*map(_windows, texts)) if texts else ((), ())
+def saved_bytes(texts: list[bytes], ordinary: zstd.ZstdCompressor,
+                toxic: zstd.ZstdCompressor) -> tuple[np.ndarray, np.ndarray]:
+    """Text number of each window, and the bytes that the toxic dictionary saves on it, 0 to ``MOST_SAVED``."""
     if not texts:
-        return np.zeros(0)
+        return np.zeros(0, int), np.zeros(0, int)
+    texts = [b" " + t.lower() + b" " for t in texts]
+    starts, lengths = zip(*map(_windows, texts))
     offsets = np.cumsum([0, *map(len, texts[:-1])])
     owner = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
     segments = np.stack([np.concatenate(starts) + offsets[owner], np.concatenate(lengths)], axis=1)
     source = zstd.BufferWithSegments(b"".join(texts), segments.astype(np.uint64).tobytes())
     plain, marked = (c.multi_compress_to_buffer(source) for c in (ordinary, toxic))
-    gains = np.fromiter((len(a) - len(b) for a, b in zip(plain, marked)), float, len(owner))
-    return np.bincount(owner, weights=np.maximum(gains, 0), minlength=len(texts))
+    gains = np.fromiter((len(a) - len(b) for a, b in zip(plain, marked)), int, len(owner))
+    return owner, np.clip(gains, 0, MOST_SAVED)
+
+
+def _evidence(owner: np.ndarray, saved: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Summed evidence of the windows of each text, on a logarithmic scale to both sides of zero."""
+    total = np.bincount(owner, weights=weights[saved], minlength=count)
+    return np.sign(total) * np.log1p(np.abs(total))
 
 
-def _marking_words(texts: list[bytes], labels: np.ndarray, least_share: float, least_ratio: float) -> list[bytes]:
-    """Words that mark toxic texts in both halves of the sample, rarest first.
+def _marking_stems(texts: list[bytes], labels: np.ndarray, least_texts: int, least_ratio: float) -> list[bytes]:
+    """Beginnings of words that mark toxic texts in both halves of the sample, rarest first.
 
-    In either half a marking word is in ``least_share`` of the toxic texts and ``least_ratio`` times as
-    frequent there as among ordinary ones; asking both halves keeps chance findings out.
+    In either half a marking stem is in ``least_texts`` toxic texts and ``least_ratio`` times as frequent there
+    as among ordinary ones; asking both halves keeps chance findings out. Of stems that begin alike the shortest
+    is taken, and made longer while that keeps most of its texts.
     """
-    counts = [[Counter(), Counter()], [Counter(), Counter()]]
+    def words(text: bytes) -> set[bytes]:
+        return {b" " + w + b" " for w in text.lower().split()}
+
     sizes = np.ones((2, 2))
+    np.add.at(sizes, (np.arange(len(labels)) % 2, labels), 1)
+    toxic, ordinary = (Counter(), Counter()), (Counter(), Counter())
+    marked = [(i % 2, words(t)) for i, (t, label) in enumerate(zip(texts, labels)) if label]
+    known: set[bytes] = set()
+    for n in STEM_BYTES:  # a stem is frequent only if its own beginning is
+        found = (Counter(), Counter())
+        for half, ws in marked:
+            found[half].update({w[:n] for w in ws if len(w) >= n and (n == STEM_BYTES[0] or w[:n - 1] in known)})
+        for half in (0, 1):
+            toxic[half].update({s: c for s, c in found[half].items() if min(c, found[1 - half][s]) >= least_texts})
+        known.update(toxic[0].keys() & found[0].keys())
     for i, (text, label) in enumerate(zip(texts, labels)):
-        counts[i % 2][label].update(set(text.lower().split()))
-        sizes[i % 2][label] += 1
-
-    def marks(word: bytes) -> bool:
-        return all(c[1][word] >= max(2, least_share * n[1])
-                   and c[1][word] / n[1] > least_ratio * (c[0][word] + 1) / n[0] for c, n in zip(counts, sizes))
-
-    total = counts[0][1] + counts[1][1]
-    return sorted((w for w in total if marks(w)), key=lambda w: (total[w], w))
+        if not label:
+            held = set()
+            for w in words(text):
+                for n in STEM_BYTES:
+                    if w[:n] not in known or len(w) < n:
+                        break
+                    held.add(w[:n])
+            ordinary[i % 2].update(held)
+
+    marks = {s for s in known if all(c[s] / n[1] > least_ratio * (o[s] + 1) / n[0] for c, o, n in zip(toxic, ordinary, sizes))}
+    total, longer = toxic[0] + toxic[1], {}
+    for s in sorted(known):
+        longer[s[:-1]] = max(longer.get(s[:-1], s), s, key=total.__getitem__)
+    stems = []
+    for s in marks:
+        if not any(s[:n] in marks for n in range(STEM_BYTES[0], len(s))):
+            while s in longer and total[longer[s]] >= STEM_KEPT * total[s]:
+                s = longer[s]
+            stems.append(s)
+    return sorted(stems, key=lambda s: (total[s], s))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
@@ -103,22 +142,24 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float,
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
-def fit(texts: list[bytes], labels: list[int], least_share: float = 0.05, least_ratio: float = 8.0) -> ToxicityModel:
-    """Train both dictionaries and the curve on a bounded sample of texts with labels 0 and 1."""
+def fit(texts: list[bytes], labels: list[int], least_texts: int = 4, least_ratio: float = 4.0) -> ToxicityModel:
+    """Make both dictionaries, the evidence and the curve from a bounded sample of texts with labels 0 and 1."""
     y = np.asarray(labels, dtype=int)
-    words = _marking_words(texts, y, least_share, least_ratio)
+    stems = _marking_stems(texts, y, least_texts, least_ratio)
     chunks = [t.lower()[i:i + SAMPLE_CHUNK] for t, label in zip(texts, y) if not label
               for i in range(0, len(t), SAMPLE_CHUNK)]
     try:
         shared = zstd.train_dictionary(DICTIONARY_BYTES, chunks).as_bytes()
     except zstd.ZstdError:  # too little text to train on
         shared = b" ".join(chunks)[-DICTIONARY_BYTES:]
-    toxic = b" " + b" ".join(words) + b" " + shared if words else shared
-    if not words or y.min() == y.max():
+    toxic = shared + b"".join(stems)
+    if not stems or y.min() == y.max():
         rate = (y.sum() + 0.5) / (len(y) + 1)
-        return ToxicityModel(shared, toxic, math.log(rate / (1 - rate)), 0.0)
-    saved = saved_bytes(texts, _compressor(shared), _compressor(toxic))
-    return ToxicityModel(shared, toxic, *_logistic(np.log1p(saved), y))
+        return ToxicityModel(shared, toxic, (0.0,) * (MOST_SAVED + 1), math.log(rate / (1 - rate)), 0.0)
+    owner, saved = saved_bytes(texts, _compressor(shared), _compressor(toxic))
+    ordinary, marked = (np.bincount(saved[y[owner] == label], minlength=MOST_SAVED + 1) + 0.5 for label in (0, 1))
+    weights = np.log(marked / marked.sum()) - np.log(ordinary / ordinary.sum())
+    return ToxicityModel(shared, toxic, tuple(weights.tolist()), *_logistic(_evidence(owner, saved, weights, len(y)), y))
 
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, max_texts: int = 12000, max_chars: int = 20000) -> ToxicityModel:
@@ -144,8 +185,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         ordinary, toxic = _compressor(model.ordinary), _compressor(model.toxic)
-        saved = [saved_bytes(encoded(texts[a:b]), ordinary, toxic) for a, b in text_slices(texts)]
-        x = np.log1p(np.concatenate([np.zeros(0), *saved]))
+        weights = np.array(model.weights)
+        found = [_evidence(*saved_bytes(encoded(texts[a:b]), ordinary, toxic), weights, b - a) for a, b in text_slices(texts)]
+        x = np.concatenate([np.zeros(0), *found])
         return pa.array(1 / (1 + np.exp(-np.clip(model.offset + model.slope * x, -30, 30))))
 
     return score(F.coalesce(text, F.lit("")))
