@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,8 +33,9 @@ también una y ya
 
 #: Elements without text of the page, and those whose text is never an article's.
 SILENT = "script|style|noscript|template|iframe|svg|canvas|object|textarea|select|title"
-ASIDE = frozenset("nav footer aside form button menu dialog label fieldset legend datalist".split())
+ASIDE = frozenset("nav footer aside button menu dialog label fieldset legend datalist".split())
 ARTICLE = frozenset("article main".split())
+FRAME = ARTICLE | {"html", "body"}
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td
 tfoot th thead tr ul""".split())
@@ -72,17 +74,40 @@ class Block:
         return self.section or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
 
 
-def _marks(tag: str, names: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element sets its content aside, and whether it opens an article."""
+def _marks(tag: str, names: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element sets its content aside, whether it does unless it wraps the main text, and whether it opens
+    an article. The names of the page's own frame tell of its layout only."""
+    if tag in FRAME:
+        return False, False, tag in ARTICLE
     found = {w for m in NAMES.finditer(names) for w in LETTERS.findall((m[1] or m[2] or m[3] or "").lower())} if names else set()
-    outer = not in_article and (tag == "header" or bool(found & {"header", "masthead"}))
-    return tag in ASIDE or outer or bool(found & ASIDE_NAMES), tag in ARTICLE
+    named = bool(found & ASIDE_NAMES) or not in_article and bool(found & {"header", "masthead"})
+    certain = tag in ASIDE or tag == "header" and not in_article
+    return certain, not certain and (named or tag == "form"), False
+
+
+def _set_wrapped_aside(found: list[Block], wrappers: list[tuple[int, int]]) -> None:
+    """Set aside the blocks of each wrapper ``(first, stop)``, unless it holds all articles of the page or, where there
+    are none, most of its text."""
+    articles, texts = [0], [0]
+    for b in found:
+        size = 0 if b.aside else len(b.text)
+        articles.append(articles[-1] + size * b.section)
+        texts.append(texts[-1] + size)
+    sizes, least = (articles, articles[-1] - 1) if articles[-1] else (texts, texts[-1] / 2)
+    change = [0] * (len(found) + 1)
+    for first, stop in wrappers:
+        if sizes[stop] - sizes[first] <= least:
+            change[first] += 1
+            change[stop] -= 1
+    for b, depth in zip(found, accumulate(change)):
+        b.aside = b.aside or depth > 0
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space made single."""
     out: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, int | None]] = []
+    wrappers: list[tuple[int, int]] = []
     open_tags: Counter = Counter()
     parts: list[str] = []
     linked = aside = article = 0
@@ -117,19 +142,23 @@ def blocks(page: str) -> list[Block]:
         if not token["end"]:
             if tag == "a" and open_tags["a"]:
                 continue  # links do not nest
-            set_aside, opens = _marks(tag, token["names"], article > 0)
-            stack.append((tag, set_aside, opens))
+            set_aside, wraps, opens = _marks(tag, token["names"], article > 0)
+            stack.append((tag, set_aside, opens, len(out) if wraps else None))
             open_tags[tag] += 1
             aside, article = aside + set_aside, article + opens
         elif open_tags[tag]:
             while True:
-                last, set_aside, opens = stack.pop()
+                last, set_aside, opens, first = stack.pop()
+                if first is not None:
+                    wrappers.append((first, len(out)))
                 open_tags[last] -= 1
                 aside, article = aside - set_aside, article - opens
                 if last == tag:
                     break
     add(page[at:])
     flush()
+    wrappers += [(first, len(out)) for *_, first in stack if first is not None]
+    _set_wrapped_aside(out, wrappers)
     return out
 
 
