@@ -49,6 +49,7 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^<>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^<>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<names>(?:[^<>\"']++|\"[^<\"]*\"|'[^<']*')*+|[^<>]*)>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TARGET = re.compile(r"(?<![^\s\"'/])href\s*=", re.I)
 LETTERS = re.compile(r"[a-z]+")
 
 SHORT, STOP_SHARE, LINK_SHARE = 70, 0.15, 0.5
@@ -111,6 +112,7 @@ def blocks(page: str) -> list[Block]:
     open_tags: Counter = Counter()
     parts: list[str] = []
     linked = aside = article = 0
+    link: int | None = None  # number of open elements around the open link
     heading = False
 
     def flush() -> None:
@@ -124,7 +126,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         if raw:
             parts.append(text := html.unescape(raw))
-            if open_tags["a"]:
+            if link is not None:
                 linked += len("".join(text.split()))
 
     at = 0
@@ -139,9 +141,9 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         if not tag or tag in VOID:
             continue
-        if not token["end"]:
-            if tag == "a" and open_tags["a"]:
-                continue  # links do not nest
+        if tag == "a":  # links do not nest, and an anchor without a target is none
+            link = len(stack) if not token["end"] and TARGET.search(token["names"]) else None
+        elif not token["end"]:
             set_aside, wraps, opens = _marks(tag, token["names"], article > 0)
             stack.append((tag, set_aside, opens, len(out) if wraps else None))
             open_tags[tag] += 1
@@ -155,6 +157,8 @@ def blocks(page: str) -> list[Block]:
                 aside, article = aside - set_aside, article - opens
                 if last == tag:
                     break
+            if link is not None and len(stack) < link:
+                link = None
     add(page[at:])
     flush()
     wrappers += [(first, len(out)) for *_, first in stack if first is not None]
