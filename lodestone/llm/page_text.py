@@ -1,7 +1,7 @@
 """Main text of web pages by two passes over their text blocks.
 
 The first pass decides a block by where it stands in the markup, its share of linked text, its length and its
-share of stop words. Blocks too short to judge stay open; the second pass gives them the label of the nearest
+share of stop words, which does not count on pages in other languages. Blocks too short to judge stay open; the second pass gives them the label of the nearest
 decided blocks of the same section.
 """
 
@@ -53,6 +53,8 @@ TARGET = re.compile(r"(?<![^\s\"'/])href\s*=", re.I)
 LETTERS = re.compile(r"[a-z]+")
 
 SHORT, STOP_SHARE, LINK_SHARE = 70, 0.15, 0.5
+#: Where no more of a page's long blocks hold function words, its language is taken as unknown.
+KNOWN_SHARE = 0.1
 
 
 @dataclass
@@ -65,14 +67,21 @@ class Block:
     section: bool
     heading: bool
 
-    def decided(self) -> bool | None:
-        """True for main text, false for the rest, None where the block is too short to tell."""
+    def stop_words(self) -> bool:
+        """Whether enough of the words are known function words."""
+        words = self.text.lower().split()
+        return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+
+    def decided(self, known: bool = True) -> bool | None:
+        """True for main text, false for the rest, None where the block is too short to tell.
+
+        ``known`` tells whether the page is in a language whose function words are known.
+        """
         if self.aside or self.linked > LINK_SHARE * len(self.text):
             return False
         if self.heading or len(self.text) < SHORT:
             return None
-        words = self.text.lower().split()
-        return self.section or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+        return self.section or not known or self.stop_words()
 
 
 def _marks(tag: str, names: str, in_article: bool) -> tuple[bool, bool, bool]:
@@ -169,7 +178,8 @@ def blocks(page: str) -> list[Block]:
 def main_text(page: str) -> str:
     """The blocks of the main text, joined by an empty line."""
     found = blocks(page)
-    first = [b.decided() for b in found]
+    long = [b.stop_words() for b in found if b.decided(known=False)]
+    first = [b.decided(known=sum(long) > KNOWN_SHARE * len(long)) for b in found]
     after: list[tuple[int, bool] | None] = [None] * len(found)
     near = None
     for i in range(len(found) - 1, -1, -1):
