@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm import (bpe, line_dedup, mixing, page_text, passages, permutation_index, sharding, simhash,
+from lodestone.llm import (bpe, line_dedup, mixing, page_text, passages, permutation_index, quality, sharding, simhash,
                            toxicity, va_file)
 from lodestone.session import cut_lineage
 from lodestone.sources.tables import read_table
@@ -95,3 +95,9 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share, also with some words changed."""
     return passages.shared_passages(read_table(spark, root, "documents"), least_words=50, similarity=0.8)
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document, and whether the quality rules keep it."""
+    judged = quality.judge_quality(read_table(spark, root, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
