@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.functions.readings import DRILLHOLE_TOKENS, null_tokens
+from lodestone.functions.readings import DRILLHOLE_TOKENS, null_tokens, reading_value
 from lodestone.sources.drillholes import LABEL, drillhole_layout, q
 
 
@@ -65,6 +67,40 @@ def dedupe_rows(df: DataFrame, label: str = LABEL, keep: str = "first") -> DataF
     return out.select(*[q(c) for c in df.columns])
 
 
+def numeric_cells(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` and every analyte and weight column as doubles; censored text resolved, all else and NaN null."""
+    layout = drillhole_layout(df.schema)
+    text = {layout.gold, *layout.text_analytes}
+    cells = [c for c in layout.order if c in text or c in layout.analytes or c in layout.weights]
+
+    def number(name: str) -> Column:
+        value = reading_value(q(name)) if name in text else q(name).cast("double")
+        return F.when(~F.isnan(value), value).alias(name)
+
+    return df.select(*[q(c) for c in keep], *[number(c) for c in cells])
+
+
+def model_ready(df: DataFrame, drop: list[str], missing_tol: float = 0.75,
+                ids: tuple[str, ...] = ("hole_id", LABEL)) -> DataFrame:
+    """A table without gaps: ``ids``, then the analytes left, by name, and a weight last.
+
+    In this order go: the columns ``drop`` (an unknown one is an error), rows with at least ``missing_tol`` of the
+    columns left missing, columns with at least ``missing_tol`` of the rows left missing, and rows with any gap.
+    Repeated rows are kept. Every threshold depends on the step before, so the rows are counted once in between.
+    """
+    table = remove_columns(numeric_cells(df, ids), drop)
+
+    def gaps(columns: list[str]) -> Column:
+        return sum((q(c).isNull().cast("int") for c in columns), F.lit(0))
+
+    columns = [c for c in table.columns if c not in ids]
+    table = table.where(gaps(columns) < math.floor(missing_tol * len(columns)))
+    counts = table.agg(F.count("*").alias("rows"), *[F.count_if(q(c).isNull()).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    sparse = [c for i, c in enumerate(columns) if counts[f"m{i}"] >= math.floor(missing_tol * counts["rows"])]
+    dense = [c for c in columns if c not in sparse]
+    return order_analyte_columns(table.drop(*sparse).where(gaps(dense) == 0), ids)
+
+
 def head_sample(df: DataFrame, k: int = 9000, order_by: tuple[str, ...] = (LABEL,)) -> DataFrame:
     """The first ``k`` rows in ``order_by`` order: a top-k per task, then one merge of ``k`` rows per task."""
     return df.orderBy(*[q(c) for c in order_by]).limit(k)

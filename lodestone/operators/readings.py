@@ -7,11 +7,13 @@ element and method. Everything here is expressed with aggregates that ignore rep
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestone.functions.readings import CENSORED_READING, READING_TOKENS, classify_reading, reading_value
+from lodestone.functions.readings import CENSORED_READING, READING_TOKENS, classify_reading, plain_number, reading_value
 from lodestone.functions.units import KNOWN_UNITS, PPB_PER_UNIT, convert_column
+from lodestone.operators.quantiles import percentile_by_group
+from lodestone.session import cut_lineage
 
 KEY = ("sample_id", "element", "method")
 QC_SAMPLE_TYPES = ("blank", "standard", "field_duplicate")
@@ -119,3 +121,37 @@ def pivot_wide(current: DataFrame) -> DataFrame:
     named = current.withColumn("__name", F.concat_ws("_", "element", "method"))
     names = sorted(r[0] for r in named.select("__name").distinct().collect())
     return named.groupBy("sample_id").pivot("__name", names).agg(F.first(value))
+
+
+def anomalous_samples(readings: DataFrame, register: DataFrame, percent: float = 98) -> DataFrame:
+    """Current readings above the ``percent`` percentile of their project, element and method.
+
+    Readings without a value in ppm are left out, not replaced by older ones, and so are quality-control samples and
+    samples that are not registered. Returns the reading's key, its sample's project and map position, ``value_ppm``
+    and the ``threshold_ppm`` it exceeds.
+    """
+    samples = register.where(~F.col("sample_type").isin(*QC_SAMPLE_TYPES)).select("sample_id", "project", "easting", "northing")
+    background = cut_lineage(current_readings(readings).where("value_ppm IS NOT NULL")
+                             .select(*KEY, "value_ppm").join(samples, "sample_id"))
+    groups = ["project", "element", "method"]
+    limits = percentile_by_group(background, groups, "value_ppm", percent).withColumnRenamed("threshold", "threshold_ppm")
+    return background.join(limits, groups).where("value_ppm > threshold_ppm").select(
+        *KEY, "project", "easting", "northing", "value_ppm", "threshold_ppm")
+
+
+def reassay_precision(readings: DataFrame) -> DataFrame:
+    """How far successive assays of the same sample, element and method differ, per laboratory.
+
+    Only plain positive numbers in a concentration unit count; each is compared with the one analysed just before it.
+    A difference is the change divided by the mean of both. Returns ``lab`` (of the later assay), ``element``,
+    ``method``, ``n_pairs``, ``bias``, ``mean_abs_diff`` and ``max_abs_diff``. Repeated deliveries count once.
+    """
+    ppm = convert_column(plain_number(F.col("raw")), F.col("unit"), "ppm")
+    usable = readings.select("sample_id", F.trim("element").alias("element"), "method", "analysed_at", "reading_id", "lab",
+                             ppm.alias("ppm")).where("ppm > 0").dropDuplicates(["reading_id"])
+    before = F.lag("ppm").over(Window.partitionBy(*KEY).orderBy("analysed_at", "reading_id"))
+    change = 2 * (F.col("ppm") - F.col("before")) / (F.col("ppm") + F.col("before"))
+    pairs = usable.withColumn("before", before).where("before IS NOT NULL").withColumn("change", change)
+    return pairs.groupBy("lab", "element", "method").agg(
+        F.count("*").alias("n_pairs"), F.avg("change").alias("bias"), F.avg(F.abs("change")).alias("mean_abs_diff"),
+        F.max(F.abs("change")).alias("max_abs_diff"))

@@ -319,6 +319,19 @@ def data_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.data_profile(holes(spark, root))
 
 
+def model_ready_table(spark: SparkSession, root: str, drop: tuple[str, ...] = ("Wt_kg",),
+                      missing_tol: float = 0.75) -> DataFrame:
+    """The export as a table without gaps for models; it is written with one column per analyte left.
+
+    Returns each row's ids with the column ``names`` and their values as ``features``.
+    """
+    ready = write_and_read(clean.model_ready(holes(spark, root), list(drop), missing_tol),
+                           output_dir(spark, "model_ready_table"))
+    names = [c for c in ready.columns if c not in ("hole_id", LABEL)]
+    return ready.select("hole_id", LABEL, F.array(*[F.lit(c) for c in names]).cast("array<string>").alias("names"),
+                        F.array(*[q(c) for c in names]).cast("array<double>").alias("features"))
+
+
 # --- imputation --------------------------------------------------------------------------------------
 
 def _analytes(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:

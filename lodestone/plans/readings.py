@@ -133,3 +133,38 @@ FROM sample_register r FULL OUTER JOIN s ON r.sample_id = s.sample_id
 def pivot_readings_wide(spark: SparkSession, root: str) -> DataFrame:
     """Current readings in ppm as one row per sample and one column per element and method."""
     return ops.pivot_wide(ops.current_readings(read_table(spark, root, "assay_readings")))
+
+
+def anomalous_samples(spark: SparkSession, root: str, percent: float = 98) -> DataFrame:
+    """Samples whose current reading of an element stands far above the background of their project."""
+    return ops.anomalous_samples(read_table(spark, root, "assay_readings"), read_table(spark, root, "sample_register"), percent)
+
+
+ANOMALOUS_SAMPLES_SQL = f"""
+WITH b AS (
+  SELECT c.sample_id, c.element, c.method, s.project, s.easting, s.northing, c.value_ppm
+  FROM ({UPSERT_READINGS_SQL}) c JOIN sample_register s USING (sample_id)
+  WHERE s.sample_type NOT IN ('blank', 'standard', 'field_duplicate') AND c.value_ppm IS NOT NULL),
+t AS (SELECT project, element, method, quantile_disc(value_ppm, 0.98) AS threshold_ppm FROM b GROUP BY ALL)
+SELECT sample_id, element, method, project, easting, northing, value_ppm, threshold_ppm
+FROM b JOIN t USING (project, element, method) WHERE value_ppm > threshold_ppm
+"""
+
+
+def reassay_precision(spark: SparkSession, root: str) -> DataFrame:
+    """How well each laboratory repeats itself: relative differences between successive assays."""
+    return ops.reassay_precision(read_table(spark, root, "assay_readings"))
+
+
+REASSAY_PRECISION_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ON (reading_id) reading_id, sample_id, trim(element) AS element, method, analysed_at, lab,
+    CAST(trim(raw) AS DOUBLE) * CASE unit WHEN 'ppb' THEN 0.001 WHEN 'ppm' THEN 1 WHEN 'g/t' THEN 1 ELSE 10000 END AS ppm
+  FROM assay_readings
+  WHERE regexp_full_match(trim(raw), '[0-9]+(\.[0-9]+)?') AND unit IN ('ppb', 'ppm', 'g/t', '%', 'pc')),
+p AS (SELECT *, lag(ppm) OVER (PARTITION BY sample_id, element, method ORDER BY analysed_at, reading_id) AS before
+      FROM r WHERE ppm > 0),
+d AS (SELECT *, (ppm - before) / ((ppm + before) / 2) AS diff FROM p WHERE before IS NOT NULL)
+SELECT lab, element, method, count(*) AS n_pairs, avg(diff) AS bias, avg(abs(diff)) AS mean_abs_diff, max(abs(diff)) AS max_abs_diff
+FROM d GROUP BY ALL
+"""

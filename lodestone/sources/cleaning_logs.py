@@ -14,6 +14,8 @@ EVENT_KINDS = ("REMOVE_COLUMNS", "IMPUTE_VALUES", "HANDLE_INEQUALITIES", "UNITS"
                "REMOVE_ENTRIES", "WRITE_CSV")
 # Kinds whose text is a comma-separated list of columns: one audit row per listed item.
 LIST_KINDS = ("REMOVE_COLUMNS", "IMPUTE_VALUES", "HANDLE_INEQUALITIES")
+# Between two names; a comma with a space after it belongs to a name, such as "Zn: ICP1, D.L.: 2.5".
+NAME_SEPARATOR = ",(?! )"
 
 LINE_PATTERN = (r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - logger_(\S+) - ("
                 + "|".join(EVENT_KINDS) + r"):(.*)$")
@@ -47,8 +49,8 @@ def parse_lines(log: DataFrame) -> DataFrame:
 
 
 def audit_events(parsed: DataFrame) -> DataFrame:
-    """Valid lines as audit rows: list kinds give one row per comma-separated item, others one row."""
-    items = F.when(F.col("kind").isin(*LIST_KINDS), F.split(F.col("body"), ",", -1)).otherwise(
+    """Valid lines as audit rows: list kinds give one row per named column, others one row."""
+    items = F.when(F.col("kind").isin(*LIST_KINDS), F.split(F.col("body"), NAME_SEPARATOR, -1)).otherwise(
         F.array(F.col("body")))
     return (parsed.filter("valid")
             .select("log_file", "line_no", "logged_at", "user", "kind", "mode",
@@ -61,3 +63,21 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Count of lines rejected by the parser, per log file (files with none are left out)."""
     return (parsed.filter(~F.col("valid"))
             .groupBy("log_file").agg(F.count(F.lit(1)).cast("long").alias("rejected_lines")))
+
+
+def sessions(parsed: DataFrame) -> DataFrame:
+    """One row per log file: who cleaned, from when to when, and the events in order and by kind.
+
+    ``user`` is that of the first event by line number; stamps are the earliest and latest. A file without events
+    keeps its row, with nulls, an empty ``kinds`` and zeros.
+    """
+    event = F.col("valid")
+    in_order = F.array_sort(F.collect_list(F.when(event, F.struct("line_no", "kind"))))
+    return parsed.groupBy("log_file").agg(
+        F.min_by(F.when(event, F.col("user")), F.when(event, F.col("line_no"))).alias("user"),
+        F.min(F.when(event, F.col("logged_at"))).alias("first_at"),
+        F.max(F.when(event, F.col("logged_at"))).alias("last_at"),
+        in_order["kind"].alias("kinds"),
+        F.count_if(event).alias("n_events"),
+        *[F.count_if(event & (F.col("kind") == k)).alias(f"n_{k.lower()}") for k in EVENT_KINDS],
+        F.count_if(~event).alias("n_rejected"))

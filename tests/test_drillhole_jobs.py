@@ -141,3 +141,36 @@ def test_exact_quantiles_match_numpy(spark):
     assert set(got) == {"a", "c"}
     assert got["a"] == pytest.approx(np.quantile([v for v in values if v is not None], [0, 0.25, 0.5, 0.9, 1]))
     assert got["c"] == pytest.approx(np.quantile(range(8), [0, 0.25, 0.5, 0.9, 1]))
+
+
+def readable(v):
+    """The number a drill-hole cell holds, by the rules for censored text, or None."""
+    if isinstance(v, str):
+        sign, text = (v.strip()[:1], v.strip()[1:]) if v.strip()[:1] in ("<", ">") else ("", v)
+        try:
+            v = float(text)
+        except ValueError:
+            return None
+        return 0.0 if sign == "<" else v
+    return None if v is None or np.isnan(v) else v
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_model_ready_table_equals_stepwise_drops(spark, request, which):
+    root = request.getfixturevalue(which)
+    for drop, tol in ((("Wt_kg",), 0.75), (("Re_ppm", "Au_ppb"), 0.3), ((), 0.9)):
+        table = duck(root).execute("SELECT * FROM hole_assays").df().astype(object)
+        columns = [c for c in table.columns[table.columns.get_loc("Au_ppb"):] if c != "qc_flag" and c not in drop]
+        cells = table[columns].map(readable).astype(float)
+        cells = cells[cells.isna().sum(axis=1) < int(tol * len(columns))]
+        cells = cells.loc[:, cells.isna().sum() < int(tol * len(cells))].dropna()
+        names = sorted(cells.columns, key=lambda c: (c == "Wt_kg", c))
+        got = d.model_ready_table(spark, root, drop, tol).collect()
+        assert all(r.names == names for r in got)
+        want = [(h, s, tuple(v)) for (h, s), v in zip(table.loc[cells.index, ["hole_id", "sample_id"]].values, cells[names].values)]
+        assert sorted((r.hole_id, r.sample_id, tuple(r.features)) for r in got) == sorted(want)
+
+
+def test_model_ready_table_rejects_unknown_columns(spark, sf):
+    with pytest.raises(ValueError, match="wt_kg"):
+        d.model_ready_table(spark, sf, ("wt_kg",))

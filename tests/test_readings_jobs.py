@@ -11,6 +11,8 @@ PAIRS = [
     (r.unit_conversion, r.UNIT_CONVERSION_SQL),
     (r.remove_qc_samples, r.REMOVE_QC_SAMPLES_SQL),
     (r.attach_register, r.ATTACH_REGISTER_SQL),
+    (r.anomalous_samples, r.ANOMALOUS_SAMPLES_SQL),
+    (r.reassay_precision, r.REASSAY_PRECISION_SQL),
 ]
 
 
@@ -58,3 +60,37 @@ def test_pivot_has_one_row_per_sample(spark, sf):
     con = duck(sf)
     n = con.execute("SELECT count(DISTINCT sample_id) FROM assay_readings").fetchall()[0][0]
     assert wide.count() == n
+
+
+READING = "reading_id long, sample_id string, hole_id string, element string, method string, unit string, raw string, day int, lab string"
+
+
+def made_up(spark, rows):
+    table = spark.createDataFrame(rows, READING)
+    day = F.timestamp_seconds(F.col("day") * 86400)
+    return table.withColumns({"analysed_at": day, "received_at": day})
+
+
+def test_readings_equal_to_the_threshold_are_no_anomalies(spark):
+    """Made-up readings: ties at the percentile, a newer bad reading, a blank and a sample nobody registered."""
+    values = [1.0] * 5 + [7.0] * 4 + [9.0]
+    rows = [(i, f"S{i}", None, " Au", "m", "ppm", str(v), 1, "L") for i, v in enumerate(values)]
+    odd = [(20, "S9", None, "Au", "m", "ppm", "1,250", 0, "L"), (21, "blank", None, "Au", "m", "ppm", "99", 1, "L"),
+           (22, "nowhere", None, "Au", "m", "ppm", "99", 1, "L"), (23, "S10", None, "Au", "m", "ppm", "50", 1, "L"),
+           (24, "S10", None, "Au", "m", "ppm", "SNR", 2, "L")]
+    register = spark.createDataFrame(
+        [(f"S{i}", "P", "core", 1.0, 2.0) for i in range(11)] + [("blank", "P", "blank", 1.0, 2.0)],
+        "sample_id string, project string, sample_type string, easting double, northing double")
+    readings = made_up(spark, rows + odd)
+    for percent, limit, found in ((50, 1.0, 5), (51, 7.0, 1), (90, 7.0, 1), (91, 9.0, 0)):
+        got = ops.anomalous_samples(readings.union(readings), register, percent).collect()
+        assert len(got) == found and {r.threshold_ppm for r in got} <= {limit}
+
+
+def test_precision_of_successive_assays(spark):
+    """Made-up assays: three of one sample in two units, delivered twice, with a censored one in between."""
+    rows = [(1, "A", None, "Cu ", "m", "ppm", "100", 1, "L1"), (2, "A", None, "Cu", "m", "ppb", "300000", 3, "L2"),
+            (3, "A", None, "Cu", "m", "ppm", "<5", 2, "L2"), (4, "A", None, "Cu", "m", "g/t", " 100 ", 3, "L2"),
+            (5, "B", None, "Cu", "m", "ppm", "1", 1, "L1"), (6, "C", None, "Wt", "m", "kg", "1", 1, "L1"), (7, "C", None, "Wt", "m", "kg", "2", 2, "L1")]
+    readings = made_up(spark, rows)
+    assert rows_of(ops.reassay_precision(readings.union(readings))) == [("L2", "Cu", "m", 2, 0.0, 1.0, 1.0)]
