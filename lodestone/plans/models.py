@@ -348,8 +348,8 @@ def factor_scores(spark: SparkSession, root: str, n_factors: int | None = None)
     """Maximum-likelihood factor scores of every row from the min-max scaled features."""
     scaled, features = _scaled_features(spark, root)
     means, cov, n = decompose.covariance(scaled, features)
-    w, psi = decompose.factor_analysis(cov * (n - 1) / max(n, 1), n_factors)
-    return decompose.project(scaled, features, means, decompose.factor_score_matrix(w, psi), [LABEL])
+    model = decompose.fit_factors(cov * (n - 1) / max(n, 1), n_factors)
+    return decompose.project(scaled, features, means, model.regression, [LABEL])
 
 
 def _ward_columns(spark: SparkSession, root: str):
@@ -378,18 +378,4 @@ def ward_rows(spark: SparkSession, root: str, leaves: int = 200, ratio: float =
     """Ward clustering of samples: k-means micro-clusters, a size-weighted Ward tree over their centres,
     and every row labelled with its micro-cluster and its group below ratio x top height."""
     scaled, features = _scaled_features(spark, root)
-    n = scaled.count()
-    k = max(1, min(leaves, n))
-    model = clustering.fit_kmeans(scaled, features, k=k, max_iter=50, starts=1)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = cut_lineage(clustering.assign(scaled, features, centres))
-    sizes_rows = assigned.groupBy("cluster").count().collect()
-    present = sorted(r.cluster for r in sizes_rows)
-    size = {r.cluster: r["count"] for r in sizes_rows}
-    pts = np.array([centres[c] for c in present])
-    steps = clustering.ward_from_gram(pts @ pts.T, [size[c] for c in present])
-    _, groups = clustering.leaf_order_and_cut(steps, len(present), ratio)
-    table = spark.createDataFrame([(c, groups[i]) for i, c in enumerate(present)], "cluster int, group int")
-    return assigned.join(F.broadcast(table), "cluster").select(
-        LABEL, F.col("cluster").alias("micro_cluster"), "group")
-
+    return clustering.ward_groups(scaled, features, leaves, ratio).select(LABEL, "micro_cluster", "group")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodestone.models import clustering, frame
+from lodestone.models import clustering, decompose, frame
 from lodestone.plans import models as m
 
 
@@ -154,11 +154,46 @@ def test_network_and_score(spark, sf, data):
     assert scored.count() == len(data[0])
 
 
-def test_ward_rows_and_factors(spark, sf, data):
-    rows = m.ward_rows(spark, sf, leaves=20)
-    assert rows.count() == len(data[0])
-    fs = m.factor_scores(spark, sf).toPandas()
-    assert len(fs) == len(data[0])
+def test_ward_rows_gives_every_row_a_group(spark, sf, data):
+    assert m.ward_rows(spark, sf, leaves=20).count() == len(data[0])
+
+
+def test_ward_groups_are_the_clouds_of_points(spark):
+    """Made-up clouds of points: three far apart, each cut into several micro-clusters."""
+    rng = np.random.default_rng(2)
+    rows = [(i % 3, *(float(v) for v in rng.normal(100 * (i % 3), 1, 2))) for i in range(300)]
+    got = clustering.ward_groups(spark.createDataFrame(rows, "cloud int, x double, y double"), ["x", "y"], leaves=12, ratio=0.3).toPandas()
+    assert got.groupby("cloud")["group"].nunique().tolist() == [1, 1, 1] and got["group"].nunique() == 3
+    assert got["micro_cluster"].nunique() > 6
+
+
+def test_factors_of_made_up_data_are_found():
+    """Rows made from two factors: the model explains their covariance and its scores follow the factors."""
+    rng = np.random.default_rng(3)
+    loadings = rng.normal(size=(8, 2))
+    factors = rng.normal(size=(20_000, 2))
+    x = factors @ loadings.T + rng.normal(size=(20_000, 8)) * np.linspace(0.3, 1, 8)
+    x -= x.mean(axis=0)
+    cov = x.T @ x / len(x)
+    model = decompose.fit_factors(cov, 2)
+    assert np.allclose(model.loadings @ model.loadings.T + np.diag(model.noise), cov, atol=0.05)
+    assert np.allclose(np.sqrt(model.noise), np.linspace(0.3, 1, 8), atol=0.05)
+    scores = x @ model.regression.T
+    told = scores @ np.linalg.lstsq(scores, factors, rcond=None)[0]  # factors are known up to a rotation
+    assert min(np.corrcoef(told[:, i], factors[:, i])[0, 1] for i in (0, 1)) > 0.95
+
+
+def test_factor_scores_are_expected_factors(spark, sf, data):
+    pdf, features, _ = data
+    x = pdf[features].to_numpy(dtype=float)
+    span = np.ptp(x, axis=0)
+    x = (x - x.min(axis=0)) / np.where(span > 0, span, 1)
+    model = decompose.fit_factors(np.cov(x.T, ddof=0), 3)
+    sigma = model.loadings @ model.loadings.T + np.diag(model.noise)
+    want = (x - x.mean(axis=0)) @ np.linalg.inv(sigma) @ model.loadings
+    got = m.factor_scores(spark, sf, n_factors=3).toPandas()
+    order = np.argsort(pdf["sample_id"].to_numpy(), kind="stable"), np.argsort(got["sample_id"].to_numpy(), kind="stable")
+    assert np.allclose(np.abs(np.stack(got["scores"])[order[1]]), np.abs(want[order[0]]), atol=1e-3)
 
 
 def test_forest_score_and_slice(spark, sf, data):
@@ -170,12 +205,12 @@ def test_forest_score_and_slice(spark, sf, data):
     assert (pva["actual_min"] == pva["actual"].min()).all()
 
 
-def test_assign_paths_agree(spark, sf, data, monkeypatch):
+def test_assign_finds_the_nearest_centre(spark, sf, data):
     pdf, features, _ = data
     df, _, _ = m.model_data(spark, sf)
-    centres = pdf[features].to_numpy(dtype=float)[:: max(1, len(pdf) // 7)][:7].tolist()
-    by_expression = clustering.assign(df, features, centres).select("sample_id", "cluster", "distance").toPandas()
-    monkeypatch.setattr(clustering, "EXPRESSION_TERMS", 0)
-    by_batches = clustering.assign(df, features, centres).select("sample_id", "cluster", "distance").toPandas()
-    assert (by_expression["cluster"].to_numpy() == by_batches["cluster"].to_numpy()).all()
-    assert np.allclose(by_expression["distance"], by_batches["distance"], rtol=1e-9)
+    x = pdf[features].to_numpy(dtype=float)
+    centres = x[:: max(1, len(pdf) // 7)][:7]
+    got = clustering.assign(df, features, centres.tolist()).select("cluster", "distance").toPandas()
+    away = np.sqrt(((x[:, None, :] - centres) ** 2).sum(axis=2))
+    assert sorted(got["cluster"]) == sorted(away.argmin(axis=1))
+    assert np.allclose(np.sort(got["distance"]), np.sort(away.min(axis=1)), rtol=1e-9)
