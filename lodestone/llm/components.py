@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each turn hangs every node's larger neighbours, then all its neighbours, on the smallest one, until the
     edges no longer change: they then form stars round the smallest node of each component. Nodes are longs;
     the number of turns grows with the logarithm of the longest path. Both sides of a turn are aggregated
-    before they are joined, so a hub costs no more than its edges.
+    before they are joined, so a hub costs no more than its edges. The joins are merges also where a side is small, as
+    a broadcast in each of the many turns would go through the memory of the driver.
     """
     def star(pairs: DataFrame, small: bool) -> DataFrame:
         """Link the neighbours of each node to the least of them and the node itself."""
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        links = pairs.join(least, "a").where(F.lit(small) | (F.col("b") > F.col("a")))
+        links = pairs.join(least.hint("merge"), "a").where(F.lit(small) | (F.col("b") > F.col("a")))
         links = links.select(F.col("b").alias("a"), F.col("low").alias("b"))
         if small:
             links = links.unionByName(least.select("a", F.col("low").alias("b")))

@@ -1,16 +1,17 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made from labelled text. Both hold the same part trained on ordinary text;
-the toxic one also holds the beginnings of words that mark toxic documents, as inflected and compound words share
-no more than that. Each window of words of a text is compressed with both. How many bytes the toxic dictionary
-saves on a window tells how much likelier the window comes from a toxic text; this evidence, summed over all
-windows, gives the score through a logistic curve fitted on labelled text.
+Two zstandard dictionaries are made from labelled text. Both hold the same part trained on ordinary text; the toxic
+one also holds what marks toxic text: the beginnings of words that toxic texts share and ordinary ones lack, as
+inflected and compound words share no more than that. Each window of words of a text is compressed with both; where
+the toxic dictionary saves at least a calibrated number of bytes, the window is marked. How many windows of a text are
+marked, set against how often that happens in toxic and in ordinary texts, gives the score through a logistic curve.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.llm.batches import encoded, text_slices
+from lodestone.session import cut_lineage
 
 WINDOW_WORDS = 16
 DICTIONARY_BYTES = 16384
 SAMPLE_CHUNK = 400
+SAMPLE_CHUNKS = 10_000
 #: Bytes of a word's beginning, with the blank before it, and the share of texts with it that a longer one must keep.
 STEM_BYTES = range(4, 15)
 STEM_KEPT = 0.8
@@ -32,13 +35,19 @@ MOST_SAVED = 10
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two raw-content dictionaries, the evidence of a window by the bytes saved on it, and the logistic curve."""
+    """Two raw-content dictionaries, the bytes that mark a window, the evidence of a window that is not marked and of
+    one that is, and the logistic curve."""
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, ...]
-    offset: float
-    slope: float
+    least_saved: int = MOST_SAVED
+    evidence: tuple[float, float] = (0.0, 0.0)
+    offset: float = 0.0
+    slope: float = 0.0
+
+    def score(self, windows: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """Scores of texts by their numbers of windows and of marked ones."""
+        return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * _weigh(windows, marked, self.evidence), -30, 30)))
 
 
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
@@ -78,47 +87,56 @@ def saved_bytes(texts: list[bytes], ordinary: zstd.ZstdCompressor,
     return owner, np.clip(gains, 0, MOST_SAVED)
 
 
-def _evidence(owner: np.ndarray, saved: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+def _weigh(windows: np.ndarray, marked: np.ndarray, evidence: tuple[float, float]) -> np.ndarray:
     """Summed evidence of the windows of each text, on a logarithmic scale to both sides of zero."""
-    total = np.bincount(owner, weights=weights[saved], minlength=count)
+    total = (windows - marked) * evidence[0] + marked * evidence[1]
     return np.sign(total) * np.log1p(np.abs(total))
 
 
-def _marking_stems(texts: list[bytes], labels: np.ndarray, least_texts: int, least_ratio: float) -> list[bytes]:
+def _words(text: bytes) -> set[bytes]:
+    return {b" " + w + b" " for w in text.lower().split()}
+
+
+def _count_stems(texts: DataFrame, known: frozenset[bytes] | None = None) -> DataFrame:
+    """``(stem, half, n)``: how many ``texts (text, half)`` hold each beginning of a word, or each of the ``known``."""
+
+    def stems(text: bytes) -> set[bytes]:
+        if known is None:
+            return {w[:n] for w in _words(text) for n in STEM_BYTES if len(w) >= n}
+        return {w[:n] for w in _words(text) for n in STEM_BYTES if len(w) >= n and w[:n] in known}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text, half in zip(encoded(batch["text"]), batch["half"].to_pylist()):
+                found.update((s, half) for s in stems(text))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([s for s, _ in found], pa.binary()), pa.array([h for _, h in found], pa.int32()),
+                 pa.array(found.values(), pa.int64())], names=["stem", "half", "n"])
+
+    return texts.select("text", "half").mapInArrow(count, "stem binary, half int, n long").groupBy("stem").agg(
+        *[F.sum(F.when(F.col("half") == h, F.col("n")).otherwise(0)).alias(f"n{h}") for h in (0, 1)])
+
+
+def _marking_stems(sample: DataFrame, sizes: dict[tuple[int, int], int], least_texts: int, least_ratio: float) -> list[bytes]:
     """Beginnings of words that mark toxic texts in both halves of the sample, rarest first.
 
     In either half a marking stem is in ``least_texts`` toxic texts and ``least_ratio`` times as frequent there
     as among ordinary ones; asking both halves keeps chance findings out. Of stems that begin alike the shortest
     is taken, and made longer while that keeps most of its texts.
     """
-    def words(text: bytes) -> set[bytes]:
-        return {b" " + w + b" " for w in text.lower().split()}
-
-    sizes = np.ones((2, 2))
-    np.add.at(sizes, (np.arange(len(labels)) % 2, labels), 1)
-    toxic, ordinary = (Counter(), Counter()), (Counter(), Counter())
-    marked = [(i % 2, words(t)) for i, (t, label) in enumerate(zip(texts, labels)) if label]
-    known: set[bytes] = set()
-    for n in STEM_BYTES:  # a stem is frequent only if its own beginning is
-        found = (Counter(), Counter())
-        for half, ws in marked:
-            found[half].update({w[:n] for w in ws if len(w) >= n and (n == STEM_BYTES[0] or w[:n - 1] in known)})
-        for half in (0, 1):
-            toxic[half].update({s: c for s, c in found[half].items() if min(c, found[1 - half][s]) >= least_texts})
-        known.update(toxic[0].keys() & found[0].keys())
-    for i, (text, label) in enumerate(zip(texts, labels)):
-        if not label:
-            held = set()
-            for w in words(text):
-                for n in STEM_BYTES:
-                    if w[:n] not in known or len(w) < n:
-                        break
-                    held.add(w[:n])
-            ordinary[i % 2].update(held)
-
-    marks = {s for s in known if all(c[s] / n[1] > least_ratio * (o[s] + 1) / n[0] for c, o, n in zip(toxic, ordinary, sizes))}
-    total, longer = toxic[0] + toxic[1], {}
-    for s in sorted(known):
+    shared = _count_stems(sample.where("toxic = 1")).where(F.least("n0", "n1") >= least_texts)
+    toxic = {bytes(r.stem): (r.n0, r.n1) for r in shared.collect()}  # bounded by the labelled sample
+    held = _count_stems(sample.where("toxic = 0"), frozenset(toxic)) if toxic else None
+    ordinary = {bytes(r.stem): (r.n0, r.n1) for r in held.collect()} if toxic else {}
+
+    def marks_half(stem: bytes, h: int) -> bool:
+        return (toxic[stem][h] / (sizes.get((h, 1), 0) + 1)
+                > least_ratio * (ordinary.get(stem, (0, 0))[h] + 1) / (sizes.get((h, 0), 0) + 1))
+
+    marks = {s for s in toxic if marks_half(s, 0) and marks_half(s, 1)}
+    total, longer = {s: sum(n) for s, n in toxic.items()}, {}
+    for s in sorted(toxic):
         longer[s[:-1]] = max(longer.get(s[:-1], s), s, key=total.__getitem__)
     stems = []
     for s in marks:
@@ -142,41 +160,76 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float,
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
-def fit(texts: list[bytes], labels: list[int], least_texts: int = 4, least_ratio: float = 4.0) -> ToxicityModel:
-    """Make both dictionaries, the evidence and the curve from a bounded sample of texts with labels 0 and 1."""
-    y = np.asarray(labels, dtype=int)
-    stems = _marking_stems(texts, y, least_texts, least_ratio)
-    chunks = [t.lower()[i:i + SAMPLE_CHUNK] for t, label in zip(texts, y) if not label
-              for i in range(0, len(t), SAMPLE_CHUNK)]
+def _ordinary_dictionary(texts: DataFrame) -> bytes:
+    """A dictionary trained on about ``SAMPLE_CHUNKS`` pieces, spread by hash over the whole ``texts (place, text)``."""
+    pieces = texts.select("place", F.lower("text").alias("text"), F.explode(
+        F.sequence(F.lit(0), F.floor((F.length("text") - 1) / SAMPLE_CHUNK))).alias("i")).where("text <> ''")
+    every = max(1, round((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / SAMPLE_CHUNK / SAMPLE_CHUNKS))
+    taken = pieces.where(F.pmod(F.xxhash64("place", "i"), F.lit(every)) == 0)
+    rows = taken.select("place", "i", F.substring("text", F.col("i") * SAMPLE_CHUNK + 1, F.lit(SAMPLE_CHUNK)).alias("piece")).collect()
+    pieces = [r.piece.encode() for r in sorted(rows)]
     try:
-        shared = zstd.train_dictionary(DICTIONARY_BYTES, chunks).as_bytes()
+        return zstd.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstd.ZstdError:  # too little text to train on
-        shared = b" ".join(chunks)[-DICTIONARY_BYTES:]
-    toxic = shared + b"".join(stems)
-    if not stems or y.min() == y.max():
-        rate = (y.sum() + 0.5) / (len(y) + 1)
-        return ToxicityModel(shared, toxic, (0.0,) * (MOST_SAVED + 1), math.log(rate / (1 - rate)), 0.0)
-    owner, saved = saved_bytes(texts, _compressor(shared), _compressor(toxic))
-    ordinary, marked = (np.bincount(saved[y[owner] == label], minlength=MOST_SAVED + 1) + 0.5 for label in (0, 1))
-    weights = np.log(marked / marked.sum()) - np.log(ordinary / ordinary.sum())
-    return ToxicityModel(shared, toxic, tuple(weights.tolist()), *_logistic(_evidence(owner, saved, weights, len(y)), y))
-
-
-def fit_labelled(docs: DataFrame, labels: DataFrame, max_texts: int = 12000, max_chars: int = 20000) -> ToxicityModel:
+        return b" ".join(pieces)[-DICTIONARY_BYTES:]
+
+
+def _windows_by_saving(texts: Iterable[bytes], ordinary: bytes, toxic: bytes) -> np.ndarray:
+    """For each text how many windows save 0, 1, ... up to ``MOST_SAVED`` bytes."""
+    texts = list(texts)
+    owner, saved = saved_bytes(texts, _compressor(ordinary), _compressor(toxic))
+    width = MOST_SAVED + 1
+    return np.bincount(owner * width + saved, minlength=len(texts) * width).reshape(-1, width)
+
+
+def _calibrate(model: ToxicityModel, windows: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+    """The threshold on saved bytes, and the curve on top of it, that make the labels likeliest."""
+    best = None
+    for least in range(1, MOST_SAVED + 1):
+        total, marked = windows.sum(axis=1), windows[:, least:].sum(axis=1)
+        ordinary, toxic = ((marked[labels == y].sum() + 0.5) / (total[labels == y].sum() + 1) for y in (0, 1))
+        evidence = (math.log((1 - toxic) / (1 - ordinary)), math.log(toxic / ordinary))
+        offset, slope = _logistic(_weigh(total, marked, evidence), labels)
+        fitted = ToxicityModel(model.ordinary, model.toxic, least, evidence, offset, slope)
+        score = fitted.score(total, marked)
+        likelihood = np.log(np.where(labels == 1, score, 1 - score)).sum()
+        if best is None or likelihood > best[0]:
+            best = likelihood, fitted
+    return best[1]
+
+
+def fit_labelled(docs: DataFrame, labels: DataFrame, max_texts: int = 12000, least_texts: int = 4,
+                 least_ratio: float = 4.0) -> ToxicityModel:
     """Fit on the texts of ``docs (doc_id, text)`` that ``labels (doc_id, toxic)`` marks.
 
-    The sample is bounded: the ``max_texts`` labelled documents with the smallest hash of their id, and of
-    each up to ``max_chars`` characters. Repeated labels of one document count once, the higher one wins;
-    null labels and ids are left out.
+    The sample is bounded: the ``max_texts`` labelled documents with the smallest hash of their id, each with its whole
+    text. Only counts and some pieces of it leave the tasks. Repeated labels of one document count once, the higher one
+    wins; null labels and ids are left out. Without labels of both kinds every text scores the share of toxic ones.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
               .agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    rows = (docs.select("doc_id", F.substring("text", 1, max_chars).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .groupBy(F.xxhash64("doc_id").alias("place"), "doc_id")
-            .agg(F.max("text").alias("text"), F.first("toxic").alias("toxic")).toArrow())
-    rows = rows.sort_by([("place", "ascending"), ("doc_id", "ascending")])  # no pattern of the ids shows in the halves
-    return fit([t.encode() if t else b"" for t in rows["text"].to_pylist()], rows["toxic"].to_pylist())
+    sample = cut_lineage(
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+        .select(F.xxhash64("doc_id").alias("place"), "toxic", "text")
+        .withColumn("half", F.pmod("place", F.lit(2)).cast("int")))
+    sizes = {(r.half, r.toxic): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
+    count = [sum(n for (_, toxic), n in sizes.items() if toxic == y) for y in (0, 1)]
+    ordinary = _ordinary_dictionary(sample.where("toxic = 0"))
+    stems = _marking_stems(sample, sizes, least_texts, least_ratio) if all(count) else []
+    model = ToxicityModel(ordinary, ordinary + b"".join(stems))
+    if not stems:
+        rate = (count[1] + 0.5) / (sum(count) + 1)
+        return ToxicityModel(ordinary, ordinary, offset=math.log(rate / (1 - rate)))
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch["text"]):
+                windows = _windows_by_saving(encoded(batch["text"][a:b]), model.ordinary, model.toxic)
+                yield pa.RecordBatch.from_arrays([batch["toxic"][a:b], pa.array(list(windows))], names=["toxic", "windows"])
+
+    told = sample.mapInArrow(tell, "toxic int, windows array<long>").toArrow()  # a dozen numbers for each text
+    return _calibrate(model, np.array(told["windows"].to_pylist()), told["toxic"].to_numpy())
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -184,10 +237,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        ordinary, toxic = _compressor(model.ordinary), _compressor(model.toxic)
-        weights = np.array(model.weights)
-        found = [_evidence(*saved_bytes(encoded(texts[a:b]), ordinary, toxic), weights, b - a) for a, b in text_slices(texts)]
-        x = np.concatenate([np.zeros(0), *found])
-        return pa.array(1 / (1 + np.exp(-np.clip(model.offset + model.slope * x, -30, 30))))
+        found = [_windows_by_saving(encoded(texts[a:b]), model.ordinary, model.toxic) for a, b in text_slices(texts)]
+        windows = np.concatenate([np.zeros((0, MOST_SAVED + 1), int), *found])
+        return pa.array(model.score(windows.sum(axis=1), windows[:, model.least_saved:].sum(axis=1)))
 
     return score(F.coalesce(text, F.lit("")))
