@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ DICTIONARY_BYTES = 16384
 SAMPLE_CHUNK = 400
 SAMPLE_CHUNKS = 10_000
 #: Bytes of a word's beginning, with the blank before it, and the share of texts with it that a longer one must keep.
-STEM_BYTES = range(4, 15)
+STEM_BYTES = range(5, 15)
 STEM_KEPT = 0.8
 MOST_SAVED = 10
+#: Texts that share the least hash of their word runs, in one of so many orders, count once when a model is fitted.
+COPY_WORDS, COPY_PRINTS = 4, 3
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class ToxicityModel:
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
     """This strategy stores what it does not match as it is, so that every matched byte counts in full."""
     params = zstd.ZstdCompressionParameters(
-        strategy=zstd.STRATEGY_FAST, target_length=1, min_match=6, window_log=17, hash_log=17, chain_log=6, search_log=1,
+        strategy=zstd.STRATEGY_FAST, target_length=1, min_match=STEM_BYTES[0], window_log=17, hash_log=17, chain_log=6, search_log=1,
         format=zstd.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0)
     if not content:
         return zstd.ZstdCompressor(compression_params=params)
@@ -97,6 +100,31 @@ def _words(text: bytes) -> set[bytes]:
     return {b" " + w + b" " for w in text.lower().split()}
 
 
+def _least_hashes(text: bytes) -> list[int]:
+    """The least hash of all runs of ``COPY_WORDS`` words, in ``COPY_PRINTS`` orders; near copies share most of them."""
+    words = np.array([xxhash.xxh64_intdigest(w) for w in text.lower().split()] or [0], np.uint64)
+    runs = words[:max(1, len(words) - COPY_WORDS + 1)].copy()
+    for i in range(1, min(COPY_WORDS, len(words))):
+        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
+    orders = (runs * np.uint64(2 * i + 0xD6E8FEB86659FD93) for i in range(COPY_PRINTS))
+    return [int((h ^ (h >> np.uint64(32))).min().view(np.int64)) for h in orders]
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """``sample (place, text, ...)`` with near copies of a text once: what they repeat marks no kind of text."""
+    names = [f"p{i}" for i in range(COPY_PRINTS)]
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = np.array([_least_hashes(t) for t in encoded(batch["text"])], np.int64).reshape(-1, COPY_PRINTS)
+            yield pa.RecordBatch.from_arrays([batch["place"], *map(pa.array, prints.T)], names=["place", *names])
+
+    kept = sample.select("place", "text").mapInArrow(tell, ", ".join(f"{c} long" for c in ["place", *names]))
+    for name in names:
+        kept = kept.groupBy(name).agg(F.min(F.struct("place", *names)).alias("first")).select("first.*")
+    return sample.join(cut_lineage(kept.select("place")), "place", "left_semi")
+
+
 def _count_stems(texts: DataFrame, known: frozenset[bytes] | None = None) -> DataFrame:
     """``(stem, half, n)``: how many ``texts (text, half)`` hold each beginning of a word, or each of the ``known``."""
 
@@ -198,21 +226,21 @@ def _calibrate(model: ToxicityModel, windows: np.ndarray, labels: np.ndarray) ->
     return best[1]
 
 
-def fit_labelled(docs: DataFrame, labels: DataFrame, max_texts: int = 12000, least_texts: int = 4,
+def fit_labelled(docs: DataFrame, labels: DataFrame, max_texts: int = 12000, least_texts: int = 5,
                  least_ratio: float = 4.0) -> ToxicityModel:
     """Fit on the texts of ``docs (doc_id, text)`` that ``labels (doc_id, toxic)`` marks.
 
     The sample is bounded: the ``max_texts`` labelled documents with the smallest hash of their id, each with its whole
-    text. Only counts and some pieces of it leave the tasks. Repeated labels of one document count once, the higher one
+    text, near copies once. Only counts and some pieces of it leave the tasks. Repeated labels of one document count once, the higher one
     wins; null labels and ids are left out. Without labels of both kinds every text scores the share of toxic ones.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
               .agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    sample = cut_lineage(
+    sample = _without_copies(cut_lineage(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("doc_id").alias("place"), "toxic", "text")
-        .withColumn("half", F.pmod("place", F.lit(2)).cast("int")))
+        .withColumn("half", F.pmod("place", F.lit(2)).cast("int"))))
     sizes = {(r.half, r.toxic): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
     count = [sum(n for (_, toxic), n in sizes.items() if toxic == y) for y in (0, 1)]
     ordinary = _ordinary_dictionary(sample.where("toxic = 0"))
