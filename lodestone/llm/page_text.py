@@ -1,8 +1,8 @@
 """Main text of web pages by two passes over their text blocks.
 
 The first pass decides a block by where it stands in the markup, its share of linked text, its length and its
-share of stop words, which does not count on pages in other languages. Blocks too short to judge stay open; the second pass gives them the label of the nearest
-decided blocks of the same section.
+share of stop words, which does not count on pages in other languages. Blocks too short to judge stay open; the second
+pass gives them the label of the nearest decided blocks of the same section.
 """
 
 from __future__ import annotations
@@ -34,16 +34,22 @@ también una y ya
 #: Elements without text of the page, and those whose text is never an article's.
 SILENT = "script|style|noscript|template|iframe|svg|canvas|object|textarea|select|title"
 ASIDE = frozenset("nav footer aside button menu dialog label fieldset legend datalist".split())
-ARTICLE = frozenset("article main".split())
-FRAME = ARTICLE | {"html", "body"}
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td
 tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose text is left out of the block that they stand in.
+MUTED = ASIDE - BLOCKS
 #: Words of class, id and role that mark menus, adverts, notices, comments and the like.
-ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-consent cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice pager pagination popup
-promo promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+ASIDE_NAMES = frozenset("""advert adverts advertisement advertising breadcrumb breadcrumbs comment comments cookie
+cookies disqus footer gdpr menu nav navbar navigation newsletter pagination popup sidebar toolbar widget""".split())
+#: Words that do so only by themselves or beside words for parts of a page: "share-buttons", but not "share-price".
+PART_ASIDE_NAMES = frozenset("""ad ads alert banner consent modal notice pager promo promotion related respond share
+sharing social sponsor sponsored subscribe""".split())
+PART_NAMES = frozenset("""area articles bar block body bottom box button buttons card container content form group icons
+inner items left links list media outer panel posts right row section slot stories top unit wrap wrapper""".split())
+#: Words that make a name tell of a page's layout: "has-sidebar", "comments-open".
+LAYOUT_NAMES = frozenset("closed disabled enabled has no open with without".split())
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^<>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^<>]*>"
@@ -84,33 +90,55 @@ class Block:
         return self.section or not known or self.stop_words()
 
 
+def _is_aside(name: str, in_article: bool) -> bool:
+    """Whether one class, id or role names something beside the main text."""
+    words = set(LETTERS.findall(name))
+    if words & LAYOUT_NAMES:
+        return False
+    return bool(words & ASIDE_NAMES or words & PART_ASIDE_NAMES and words <= PART_ASIDE_NAMES | PART_NAMES
+                or not in_article and words & {"header", "masthead"})
+
+
 def _marks(tag: str, names: str, in_article: bool) -> tuple[bool, bool, bool]:
     """Whether an element sets its content aside, whether it does unless it wraps the main text, and whether it opens
-    an article. The names of the page's own frame tell of its layout only."""
-    if tag in FRAME:
-        return False, False, tag in ARTICLE
-    found = {w for m in NAMES.finditer(names) for w in LETTERS.findall((m[1] or m[2] or m[3] or "").lower())} if names else set()
-    named = bool(found & ASIDE_NAMES) or not in_article and bool(found & {"header", "masthead"})
+    an article. An article with the name of a comment is one."""
+    if tag in ("html", "body", "main"):
+        return False, False, tag == "main"
+    found = [n for m in NAMES.finditer(names) for n in (m[1] or m[2] or m[3] or "").lower().split()] if names else []
+    if tag == "article":
+        comment = any(_is_aside(n, True) and "comment" in n for n in found)
+        return False, comment, not comment
     certain = tag in ASIDE or tag == "header" and not in_article
-    return certain, not certain and (named or tag == "form"), False
+    return certain, not certain and (tag == "form" or any(_is_aside(n, in_article) for n in found)), False
 
 
 def _set_wrapped_aside(found: list[Block], wrappers: list[tuple[int, int]]) -> None:
-    """Set aside the blocks of each wrapper ``(first, stop)``, unless it holds all articles of the page or, where there
-    are none, most of its text."""
-    articles, texts = [0], [0]
-    for b in found:
-        size = 0 if b.aside else len(b.text)
-        articles.append(articles[-1] + size * b.section)
-        texts.append(texts[-1] + size)
-    sizes, least = (articles, articles[-1] - 1) if articles[-1] else (texts, texts[-1] / 2)
-    change = [0] * (len(found) + 1)
-    for first, stop in wrappers:
-        if sizes[stop] - sizes[first] <= least:
+    """Set aside the blocks of the wrappers ``(first, stop)``, but for those that hold all the page has to say.
+
+    Something must be left outside: a block of an article, a heading, or a text long enough to be judged as main text.
+    Where nothing is, the largest wrappers are spared, as few as will do.
+    """
+    wrappers = sorted(wrappers, key=lambda w: w[0] - w[1])
+    says = [not b.aside and b.linked <= LINK_SHARE * len(b.text) and (b.section or b.heading or b.decided() is True) for b in found]
+
+    def covered(spared: int) -> list[bool]:
+        change = [0] * (len(found) + 1)
+        for first, stop in wrappers[spared:]:
             change[first] += 1
             change[stop] -= 1
-    for b, depth in zip(found, accumulate(change)):
-        b.aside = b.aside or depth > 0
+        return [depth > 0 for depth in accumulate(change[:-1])]
+
+    few, many = 0, len(wrappers)
+    while few < many:  # sparing more leaves more outside
+        middle = (few + many) // 2
+        if any(s and not c for s, c in zip(says, covered(middle))):
+            many = middle
+        else:
+            few = middle + 1
+    if few == len(wrappers) and not any(says):
+        few = 0 if any(not (b.aside or c) for b, c in zip(found, covered(0))) else few
+    for block, c in zip(found, covered(few)):
+        block.aside = block.aside or c
 
 
 def blocks(page: str) -> list[Block]:
@@ -133,7 +161,7 @@ def blocks(page: str) -> list[Block]:
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw:
+        if raw and not any(open_tags[t] for t in MUTED):
             parts.append(text := html.unescape(raw))
             if link is not None:
                 linked += len("".join(text.split()))
