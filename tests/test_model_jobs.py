@@ -214,3 +214,15 @@ def test_assign_finds_the_nearest_centre(spark, sf, data):
     away = np.sqrt(((x[:, None, :] - centres) ** 2).sum(axis=2))
     assert sorted(got["cluster"]) == sorted(away.argmin(axis=1))
     assert np.allclose(np.sort(got["distance"]), np.sort(away.min(axis=1)), rtol=1e-9)
+
+
+def test_kmeans_reads_vectors_that_mllib_keeps(spark, monkeypatch):
+    """MLlib keeps the vectors in its own form only when the table it gets is not cached already."""
+    cached = []
+    fit = clustering.KMeans.fit
+    monkeypatch.setattr(clustering.KMeans, "fit",
+                        lambda self, df: cached.append(df.storageLevel.useMemory) or fit(self, df))
+    df = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (9.0, 9.0), (9.0, 8.0)], "x double, y double")
+    centres = clustering.fit_kmeans(df, ["x", "y"], k=2, starts=2).clusterCenters()
+    assert cached == [False, False]
+    assert sorted(map(tuple, centres)) == [(0.0, 0.5), (9.0, 8.5)]
