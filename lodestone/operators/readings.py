anomalous_samples: shuffle only the columns that the result needs

Symptom: Finding the current reading of every sample, element and method moved more than half of all data that the job shuffles.
Evidence: On 1.98 million readings this one shuffle wrote 113 of 211 MB. Every row carried its hole, its delivery time, and its id and analysis time twice, once to be kept and once to be compared.
Fix: current_readings now compares and keeps one struct that starts with analysis time and id, and no longer asks for the hole and delivery time. anomalous_samples leaves these two out. upsert_readings and pivot_readings_wide use the same function and return what they did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 807 s, shuffle 2.13 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.50 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 4201 -> 3520 s, shuffle 12.53 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.92 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 928 -> 1032 s, shuffle 1.79 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -1,7 +1,7 @@
 """Long-form delivered readings: value resolution, unit conversion, latest versions and validation.
 
 Deliveries repeat whole rows under the same ``reading_id`` and re-assays add new ids for the same sample,
-element and method. Everything here is expressed with aggregates that ignore repeats (``max_by``,
+element and method. Everything here is expressed with aggregates that ignore repeats (``max``,
 ``count_distinct``), so no separate deduplication shuffle is needed.
 """
 
@@ -17,6 +17,8 @@ from lodestone.session import cut_lineage
 
 KEY = ("sample_id", "element", "method")
 QC_SAMPLE_TYPES = ("blank", "standard", "field_duplicate")
+CURRENT_COLUMNS = (*KEY, "reading_id", "hole_id", "unit", "raw", "qualifier", "value", "value_ppm", "analysed_at",
+                   "received_at", "n_versions")
 
 
 def delivered_value(raw: Column) -> Column:
@@ -51,20 +53,20 @@ def current_readings(readings: DataFrame) -> DataFrame:
     """Current reading per (sample_id, trimmed element, method), resolved to a value and ppm.
 
     The current row has the greatest ``analysed_at``, ties to the greatest ``reading_id``; ``n_versions`` counts
-    the distinct reading ids of the key, so repeated deliveries change nothing.
+    the distinct reading ids of the key, so repeated deliveries change nothing. Where ``hole_id`` or ``received_at`` is
+    not needed, leave it out of ``readings``: it is then not shuffled and missing from the result.
     """
-    row = F.struct("reading_id", "hole_id", "unit", "raw", "analysed_at", "received_at")
+    row = F.struct("analysed_at", "reading_id", "unit", "raw",
+                   *[c for c in ("hole_id", "received_at") if c in readings.columns])
     latest = readings.withColumn("element", F.trim("element")).groupBy(*KEY).agg(
-        F.max_by(row, F.struct("analysed_at", "reading_id")).alias("latest"),
-        F.count_distinct("reading_id").alias("n_versions"))
+        F.max(row).alias("latest"), F.count_distinct("reading_id").alias("n_versions"))
     parsed = classify_reading(F.col("latest.raw"))
     value = parsed["value"]
-    return latest.select(
-        *KEY, "latest.reading_id", "latest.hole_id", "latest.unit", "latest.raw",
-        parsed["qualifier"].alias("qualifier"), value.alias("value"),
-        convert_column(value, F.col("latest.unit"), "ppm").alias("value_ppm"),
-        "latest.analysed_at", "latest.received_at", "n_versions",
+    resolved = latest.select(
+        *KEY, "latest.*", parsed["qualifier"].alias("qualifier"), value.alias("value"),
+        convert_column(value, F.col("latest.unit"), "ppm").alias("value_ppm"), "n_versions",
     )
+    return resolved.select(*[c for c in CURRENT_COLUMNS if c in resolved.columns])
 
 
 def quarantine_reasons(readings: DataFrame, symbols: DataFrame, register: DataFrame) -> DataFrame:
@@ -131,8 +133,8 @@ def anomalous_samples(readings: DataFrame, register: DataFrame, percent: float =
     and the ``threshold_ppm`` it exceeds.
     """
     samples = register.where(~F.col("sample_type").isin(*QC_SAMPLE_TYPES)).select("sample_id", "project", "easting", "northing")
-    background = cut_lineage(current_readings(readings).where("value_ppm IS NOT NULL")
-                             .select(*KEY, "value_ppm").join(samples, "sample_id"))
+    current = current_readings(readings.select(*KEY, "reading_id", "unit", "raw", "analysed_at"))
+    background = cut_lineage(current.where("value_ppm IS NOT NULL").select(*KEY, "value_ppm").join(samples, "sample_id"))
     groups = ["project", "element", "method"]
     limits = percentile_by_group(background, groups, "value_ppm", percent).withColumnRenamed("threshold", "threshold_ppm")
     return background.join(limits, groups).where("value_ppm > threshold_ppm").select(

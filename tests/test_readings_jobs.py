@@ -87,6 +87,21 @@ def test_readings_equal_to_the_threshold_are_no_anomalies(spark):
         assert len(got) == found and {r.threshold_ppm for r in got} <= {limit}
 
 
+def test_current_readings_carry_only_the_columns_given(spark):
+    """Made-up readings, delivered twice: ties in time, no time, no text and keys without a sample."""
+    rows = [(1, "A", "H1", "Cu ", "m", "ppm", "5", 1, "L"), (2, "A", "H2", "Cu", "m", "ppb", "<7", 1, "L"),
+            (3, "A", "H3", "Cu", "m", "ppm", "9", None, "L"), (4, None, "H4", "Cu", "m", "ppm", "8", 2, "L"),
+            (5, None, None, "Cu", "m", "ppm", None, 3, "L"), (6, "B", None, None, "m", "kg", "2", None, "L")]
+    readings = made_up(spark, rows)
+    readings = readings.union(readings)
+    whole = ops.current_readings(readings)
+    assert rows_of(whole.select("reading_id", "hole_id", "raw", "value_ppm", "n_versions")) == [
+        (2, "H2", "<7", 0.0, 3), (5, None, None, None, 2), (6, None, "2", None, 1)]
+    narrow = ops.current_readings(readings.drop("hole_id", "received_at"))
+    assert narrow.columns == [c for c in whole.columns if c not in ("hole_id", "received_at")]
+    assert rows_of(narrow) == rows_of(whole.select(narrow.columns))
+
+
 def test_precision_of_successive_assays(spark):
     """Made-up assays: three of one sample in two units, delivered twice, with a censored one in between."""
     rows = [(1, "A", None, "Cu ", "m", "ppm", "100", 1, "L1"), (2, "A", None, "Cu", "m", "ppb", "300000", 3, "L2"),
