anomalous_samples: write the thresholds before joining them

Symptom: All current readings were shuffled once more at the end, only to meet one threshold for each project, element and method.
Evidence: On 1.98 million readings 1.56 million rows were shuffled to join 192 thresholds. Spark planned the join before it knew how few thresholds there are.
Fix: The thresholds are written first, so Spark plans the join by their real size. If they are too many to broadcast under the session's limit, it still joins by shuffling.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 807 s, shuffle 2.13 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.50 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 4201 -> 3520 s, shuffle 12.53 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.92 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 928 -> 1032 s, shuffle 1.79 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -136,7 +136,9 @@ def anomalous_samples(readings: DataFrame, register: DataFrame, percent: float =
     current = current_readings(readings.select(*KEY, "reading_id", "unit", "raw", "analysed_at"))
     background = cut_lineage(current.where("value_ppm IS NOT NULL").select(*KEY, "value_ppm").join(samples, "sample_id"))
     groups = ["project", "element", "method"]
-    limits = percentile_by_group(background, groups, "value_ppm", percent).withColumnRenamed("threshold", "threshold_ppm")
+    # Written first, so that the join knows how few rows it has and need not shuffle the background.
+    limits = cut_lineage(percentile_by_group(background, groups, "value_ppm", percent)
+                         .withColumnRenamed("threshold", "threshold_ppm"))
     return background.join(limits, groups).where("value_ppm > threshold_ppm").select(
         *KEY, "project", "easting", "northing", "value_ppm", "threshold_ppm")
 

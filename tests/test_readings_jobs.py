@@ -102,6 +102,16 @@ def test_current_readings_carry_only_the_columns_given(spark):
     assert rows_of(narrow) == rows_of(whole.select(narrow.columns))
 
 
+def test_anomalies_are_found_without_shuffling_the_background(spark):
+    """Made-up readings, some of samples without a project or a name, which have no background to exceed."""
+    rows = [(i, None if i == 9 else f"S{i}", None, "Au", "m", "ppm", str(i), 1, "L") for i in range(10)]
+    register = spark.createDataFrame([(f"S{i}", "P" if i < 5 else None, "core", 1.0, 2.0) for i in range(9)] + [(None, "P", "core", 1.0, 2.0)],
+                                     "sample_id string, project string, sample_type string, easting double, northing double")
+    found = ops.anomalous_samples(made_up(spark, rows), register, 50)
+    assert rows_of(found.select("sample_id", "value_ppm", "threshold_ppm")) == [("S3", 3.0, 2.0), ("S4", 4.0, 2.0)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_precision_of_successive_assays(spark):
     """Made-up assays: three of one sample in two units, delivered twice, with a censored one in between."""
     rows = [(1, "A", None, "Cu ", "m", "ppm", "100", 1, "L1"), (2, "A", None, "Cu", "m", "ppb", "300000", 3, "L2"),
